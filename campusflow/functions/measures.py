@@ -50,7 +50,8 @@ def mean_2dp(col: Column | str) -> Column:
     """Aggregate: mean of a two-place decimal column rounded half up to
     2 places (NULLs ignored; NULL for no values)."""
     c = _c(col)
-    return ratio_2dp(F.sum(cents(c)), F.count(c))
+    n = F.count(c)
+    return round_cents_to_decimal(_div_half_away(F.sum(cents(c)), F.when(n != 0, n)))
 
 
 def exact_median_2dp(col: Column | str) -> Column:

@@ -45,10 +45,11 @@ def lenient_decimal(col: Column | str, precision: int, scale: int) -> Column:
 
 
 def lenient_double(col: Column | str) -> Column:
-    """Finite double; NaN, infinity, overflow and other text give NULL."""
+    """Finite double; NaN, infinity, overflow and other text give NULL (the
+    number pattern admits no NaN or infinity text, so only overflow is left)."""
     c = _c(col)
-    d = F.when(_numeric(c), c.try_cast("double"))
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    d = F.when(_numeric(c), c).try_cast("double")
+    return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
 def lenient_date(col: Column | str) -> Column:

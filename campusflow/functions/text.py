@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Field texts that stand for a missing value in the feeds (case matters).
@@ -28,3 +30,14 @@ def normalize_text(col: Column | str, upper: bool = False) -> Column:
     """clean_text, optionally upper-cased (codes such as status or state)."""
     t = clean_text(col)
     return F.upper(t) if upper else t
+
+
+def clean_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """clean_text applied to `columns` of `df`, other columns unchanged.
+
+    Trimming and the token test are separate projections, so each field is
+    trimmed once even though the token test reads the trimmed text twice.
+    """
+    cols = set(columns)
+    t = df.select(*[trimmed(c).alias(c) if c in cols else F.col(c) for c in df.columns])
+    return t.select(*[F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)).alias(c) if c in cols else F.col(c) for c in t.columns])

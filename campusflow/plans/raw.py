@@ -14,17 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.functions.parse import lenient_double, lenient_whole
-from campusflow.functions.text import clean_text, trimmed
+from campusflow.functions.text import clean_columns
 from campusflow.plans.feeds import DECIMAL, INT, LINEAGE_COLUMNS, Feed
 from campusflow.sources.csv_lines import parse_lines
 
 
 def fits_widths(feed: Feed) -> Column:
-    """True when no text field, trimmed, is wider than its width."""
+    """True when no text field is wider than its width. Applied to cleaned
+    (trimmed) fields; a missing-value token is never wider than a field."""
     ok = F.lit(True)
     for f in feed.fields:
         if not f.numeric:
-            ok = ok & F.coalesce(F.length(trimmed(f.name)) <= f.width, F.lit(True))
+            ok = ok & F.coalesce(F.length(f.name) <= f.width, F.lit(True))
     return ok
 
 
@@ -50,8 +51,9 @@ def load_lines(lines: DataFrame, feed: Feed, load_time: datetime) -> DataFrame:
     Lineage: load_ts = load_time, file_name, row_number = line_no - 1 and
     batch_id = the second path segment of file_name.
     """
-    parsed = parse_lines(lines, feed.columns)
-    bound = bind_raw(parsed, feed)
+    widths = [None if f.numeric else f.width for f in feed.fields]
+    parsed = parse_lines(lines, feed.columns, widths)
+    bound = parsed.select(*[_raw_value(feed, c) for c in feed.columns], "file_name", "row_number")
     return bound.select(
         *feed.columns,
         F.lit(load_time).cast("timestamp_ntz").alias("load_ts"),
@@ -65,7 +67,7 @@ def loaded_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """Rows of a raw feed table as the loader keeps them: over-wide rows
     skipped, text trimmed with missing-value tokens as NULL (case kept), and
     numeric fields parsed."""
-    cleaned = raw.select(*[clean_text(c).alias(c) for c in feed.columns], *LINEAGE_COLUMNS)
+    cleaned = clean_columns(raw.select(*feed.columns, *LINEAGE_COLUMNS), feed.columns)
     return bind_raw(cleaned, feed)
 
 

@@ -16,7 +16,7 @@ from campusflow.functions.parse import (
     lenient_int,
     lenient_timestamp,
 )
-from campusflow.functions.text import clean_text
+from campusflow.functions.text import clean_columns
 from campusflow.plans.feeds import (
     COLLEGES,
     COMPANIES,
@@ -34,7 +34,7 @@ from campusflow.plans.raw import fits_widths
 
 
 def _typed(f: Field) -> Column:
-    c = clean_text(F.col(f.name))
+    c = F.col(f.name)
     if f.kind == INT:
         return lenient_int(c)
     if f.kind == DECIMAL:
@@ -48,7 +48,8 @@ def _typed(f: Field) -> Column:
 
 def stage(raw: DataFrame, feed: Feed) -> DataFrame:
     """Typed rows of a raw feed table (text fields as landed)."""
-    return raw.where(fits_widths(feed)).select(
+    cleaned = clean_columns(raw.select(*feed.columns, *LINEAGE_COLUMNS), feed.columns)
+    return cleaned.where(fits_widths(feed)).select(
         *[_typed(f).alias(f.name) for f in feed.fields],
         F.col("load_ts").cast("timestamp_ntz").alias("load_ts"),
         F.col("file_name"),
