@@ -31,158 +31,160 @@ DEFAULT_LOAD_TIME = dt.datetime(2025, 11, 10, 6, 0, 0)
 DEFAULT_RUN_TIME = dt.datetime(2025, 11, 10, 7, 0, 0)
 
 
-def _pipeline(spark: SparkSession, source_dir: str) -> Pipeline:
-    return Pipeline.from_folder(spark, source_dir)
+def _pipeline(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> Pipeline:
+    """The given pipeline (to share built layers between jobs over the same
+    source), else a new one over source_dir."""
+    return pipeline if pipeline is not None else Pipeline.from_folder(spark, source_dir)
 
 
 # staging
-def stage_students(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).staged("students")
+def stage_students(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).staged("students")
 
 
-def stage_colleges(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).staged("colleges")
+def stage_colleges(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).staged("colleges")
 
 
-def stage_companies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).staged("companies")
+def stage_companies(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).staged("companies")
 
 
-def stage_offers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).staged("offers")
+def stage_offers(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).staged("offers")
 
 
 # cleaning
-def clean_students(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).clean_students()
+def clean_students(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).clean_students()
 
 
-def clean_colleges(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).clean_colleges()
+def clean_colleges(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).clean_colleges()
 
 
-def clean_companies(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).clean_companies()
+def clean_companies(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).clean_companies()
 
 
-def clean_offers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).clean_offers()
+def clean_offers(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).clean_offers()
 
 
 # history and dimensions
-def student_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    return public_history(_pipeline(spark, source_dir).replayed_history("students"), "students")
+def student_history_scd2(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return public_history(_pipeline(spark, source_dir, pipeline).replayed_history("students"), "students")
 
 
-def company_history_scd2(spark: SparkSession, source_dir: str) -> DataFrame:
-    return public_history(_pipeline(spark, source_dir).replayed_history("companies"), "companies")
+def company_history_scd2(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return public_history(_pipeline(spark, source_dir, pipeline).replayed_history("companies"), "companies")
 
 
-def dim_student(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).dim_student()
+def dim_student(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).dim_student()
 
 
-def dim_company(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).dim_company()
+def dim_company(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).dim_company()
 
 
-def dim_college(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).dim_college()
+def dim_college(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).dim_college()
 
 
 # fact and views
-def fact_placement(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).fact()
+def fact_placement(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).fact()
 
 
-def fact_placement_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).fact_incremental()
+def fact_placement_incremental(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).fact_incremental()
 
 
-def offer_explorer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).offer_explorer()
+def offer_explorer(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).offer_explorer()
 
 
-def executive_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).executive_summary()
+def executive_summary(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).executive_summary()
 
 
-def college_performance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).college_performance()
+def college_performance(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).college_performance()
 
 
-def company_insights(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).company_insights()
+def company_insights(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).company_insights()
 
 
 # dashboard reports
-def offers_by_status(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.offers_by_status(_pipeline(spark, source_dir).offer_explorer())
+def offers_by_status(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return reports.offers_by_status(_pipeline(spark, source_dir, pipeline).offer_explorer())
 
 
-def avg_ctc_by_level(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.avg_ctc_by_level(_pipeline(spark, source_dir).offer_explorer())
+def avg_ctc_by_level(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return reports.avg_ctc_by_level(_pipeline(spark, source_dir, pipeline).offer_explorer())
 
 
-def top_recruiters(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_recruiters(_pipeline(spark, source_dir).offer_explorer())
+def top_recruiters(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return reports.top_recruiters(_pipeline(spark, source_dir, pipeline).offer_explorer())
 
 
-def offer_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.offer_timeline(_pipeline(spark, source_dir).offer_explorer())
+def offer_timeline(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return reports.offer_timeline(_pipeline(spark, source_dir, pipeline).offer_explorer())
 
 
-def placement_rate_by_college(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.placement_rate_by_college(_pipeline(spark, source_dir).college_performance())
+def placement_rate_by_college(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return reports.placement_rate_by_college(_pipeline(spark, source_dir, pipeline).college_performance())
 
 
-def offers_by_tier(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.offers_by_tier(_pipeline(spark, source_dir).offer_explorer())
+def offers_by_tier(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return reports.offers_by_tier(_pipeline(spark, source_dir, pipeline).offer_explorer())
 
 
-def avg_ctc_by_branch(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.avg_ctc_by_branch(_pipeline(spark, source_dir).offer_explorer())
+def avg_ctc_by_branch(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return reports.avg_ctc_by_branch(_pipeline(spark, source_dir, pipeline).offer_explorer())
 
 
-def offers_by_grad_year(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.offers_by_grad_year(_pipeline(spark, source_dir).offer_explorer())
+def offers_by_grad_year(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return reports.offers_by_grad_year(_pipeline(spark, source_dir, pipeline).offer_explorer())
 
 
-def offers_by_industry(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.offers_by_industry(_pipeline(spark, source_dir).company_insights())
+def offers_by_industry(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return reports.offers_by_industry(_pipeline(spark, source_dir, pipeline).company_insights())
 
 
-def top_job_cities(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_job_cities(_pipeline(spark, source_dir).offer_explorer())
+def top_job_cities(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return reports.top_job_cities(_pipeline(spark, source_dir, pipeline).offer_explorer())
 
 
-def facet_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.explorer_facet_values(_pipeline(spark, source_dir).offer_explorer())
+def facet_values(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return reports.explorer_facet_values(_pipeline(spark, source_dir, pipeline).offer_explorer())
 
 
-def facet_filtered_offers(spark: SparkSession, source_dir: str, selections=None) -> DataFrame:
-    return _pipeline(spark, source_dir).filtered_offers(selections)
+def facet_filtered_offers(spark: SparkSession, source_dir: str, selections=None, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).filtered_offers(selections)
 
 
-def filtered_kpis(spark: SparkSession, source_dir: str, selections=None) -> DataFrame:
-    return reports.filtered_kpis(_pipeline(spark, source_dir).filtered_offers(selections))
+def filtered_kpis(spark: SparkSession, source_dir: str, selections=None, pipeline: Pipeline | None = None) -> DataFrame:
+    return reports.filtered_kpis(_pipeline(spark, source_dir, pipeline).filtered_offers(selections))
 
 
-def college_detail_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.college_detail_table(_pipeline(spark, source_dir).college_performance())
+def college_detail_table(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return reports.college_detail_table(_pipeline(spark, source_dir, pipeline).college_performance())
 
 
-def recruiter_detail_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.recruiter_detail_table(_pipeline(spark, source_dir).company_insights())
+def recruiter_detail_table(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return reports.recruiter_detail_table(_pipeline(spark, source_dir, pipeline).company_insights())
 
 
-def offer_detail_table(spark: SparkSession, source_dir: str, selections=None) -> DataFrame:
-    return reports.offer_detail_table(_pipeline(spark, source_dir).filtered_offers(selections))
+def offer_detail_table(spark: SparkSession, source_dir: str, selections=None, pipeline: Pipeline | None = None) -> DataFrame:
+    return reports.offer_detail_table(_pipeline(spark, source_dir, pipeline).filtered_offers(selections))
 
 
-def explorer_csv_export(spark: SparkSession, source_dir: str, selections=None) -> DataFrame:
+def explorer_csv_export(spark: SparkSession, source_dir: str, selections=None, pipeline: Pipeline | None = None) -> DataFrame:
     """Write the (optionally filtered) explorer as CSV and return the files read back as text."""
-    p = _pipeline(spark, source_dir)
+    p = _pipeline(spark, source_dir, pipeline)
     rows = p.offer_explorer() if selections is None else p.filtered_offers(selections)
     path = p.ws.path("explorer_csv")
     export_csv(rows, path)
@@ -194,22 +196,22 @@ def masked_students(spark: SparkSession, source_dir: str, role: str = DEFAULT_RO
     return governance.masked_students(read_table(spark, source_dir, "students"), role)
 
 
-def role_visible_colleges(spark: SparkSession, source_dir: str, role: str = DEFAULT_ROLE) -> DataFrame:
-    return governance.visible_colleges(_pipeline(spark, source_dir).dim_college(), role)
+def role_visible_colleges(spark: SparkSession, source_dir: str, role: str = DEFAULT_ROLE, pipeline: Pipeline | None = None) -> DataFrame:
+    return governance.visible_colleges(_pipeline(spark, source_dir, pipeline).dim_college(), role)
 
 
-def role_visible_companies(spark: SparkSession, source_dir: str, role: str = DEFAULT_ROLE) -> DataFrame:
-    return governance.visible_companies(_pipeline(spark, source_dir).dim_company(), role)
+def role_visible_companies(spark: SparkSession, source_dir: str, role: str = DEFAULT_ROLE, pipeline: Pipeline | None = None) -> DataFrame:
+    return governance.visible_companies(_pipeline(spark, source_dir, pipeline).dim_company(), role)
 
 
-def role_offer_explorer(spark: SparkSession, source_dir: str, role: str = DEFAULT_ROLE) -> DataFrame:
-    return _pipeline(spark, source_dir).offer_explorer(role=role)
+def role_offer_explorer(spark: SparkSession, source_dir: str, role: str = DEFAULT_ROLE, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).offer_explorer(role=role)
 
 
 # quality checks
 def _check(name: str):
-    def run(spark: SparkSession, source_dir: str) -> DataFrame:
-        return _pipeline(spark, source_dir).quality_checks()[name]
+    def run(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+        return _pipeline(spark, source_dir, pipeline).quality_checks()[name]
 
     run.__name__ = name
     run.__doc__ = f"The {name} quality check over the source tables."
@@ -235,32 +237,32 @@ dq_scd2_current = _check("dq_scd2_current")
 def quality_audit_run(
     spark: SparkSession, source_dir: str, batch_id: str | None = None, run_time: dt.datetime = DEFAULT_RUN_TIME
 ) -> DataFrame:
-    p = _pipeline(spark, source_dir)
+    p = _pipeline(spark, source_dir, pipeline)
     if batch_id is None:
         batch_id = p.raw["offers"].agg(F.max("batch_id")).first()[0]
     summary, _ = p.quality_audit(batch_id, run_time)
     return summary
 
 
-def schema_tests_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _pipeline(spark, source_dir).column_tests()
+def schema_tests_run(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return _pipeline(spark, source_dir, pipeline).column_tests()
 
 
-def expect_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
-    staged = _pipeline(spark, source_dir).staged("offers")
+def expect_not_null(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    staged = _pipeline(spark, source_dir, pipeline).staged("offers")
     return rules.expect_not_null(staged, "offer_date", ["file_name", "row_number", "batch_id", "offer_id"])
 
 
-def expect_unique(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rules.expect_unique(_pipeline(spark, source_dir).staged("students"), "student_id")
+def expect_unique(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return rules.expect_unique(_pipeline(spark, source_dir, pipeline).staged("students"), "student_id")
 
 
-def expect_accepted_values(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rules.expect_accepted_values(_pipeline(spark, source_dir).staged("offers"), "offer_status", OFFER_STATUSES)
+def expect_accepted_values(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    return rules.expect_accepted_values(_pipeline(spark, source_dir, pipeline).staged("offers"), "offer_status", OFFER_STATUSES)
 
 
-def expect_relationship(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = _pipeline(spark, source_dir)
+def expect_relationship(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    p = _pipeline(spark, source_dir, pipeline)
     return rules.expect_relationship(
         p.clean_students(), "college_id", p.clean_colleges(), "college_id", ["student_id", "college_id"]
     )

@@ -8,6 +8,7 @@ views and reports stay lazy plans over them.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -183,11 +184,11 @@ class Pipeline:
         """Run the fourteen checks: append every violation to the rejects table
         in one bulk write and one row to the load audit. Returns the per-check
         summary and the audit row."""
-        run_id = self.ws.root.rsplit("-", 1)[-1]
+        run_id = uuid.uuid4().hex
         rejects = quality.reject_rows(self.quality_checks(), batch_id, run_time, run_id)
         rejects.write.mode("append").parquet(self.ws.path("rejects"))
         written = self.spark.read.parquet(self.ws.path("rejects")).where(F.col("run_id") == run_id)
-        summary = self.ws.write(quality.check_summary(self.spark, written), "quality_summary")
+        summary = self.ws.write(quality.check_summary(self.spark, written), "quality_summary", run_id)
         audit = quality.audit_row(self.spark, summary, batch_id, run_time)
         audit.write.mode("append").parquet(self.ws.path("load_audit"))
         return summary, audit

@@ -373,7 +373,7 @@ insights_t AS (
 -- Landed lines split into cleaned positional cells.
 landed_cells AS (
   SELECT file_name, line_no - 1 AS row_number, entity,
-         list_transform(regexp_extract_all(line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+         list_transform(regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1),
            lambda f: NULLIF(NULLIF(NULLIF(trim(
              CASE WHEN length(f) >= 2 AND starts_with(f, '"') AND ends_with(f, '"')
                   THEN replace(substring(f, 2, length(f) - 2), '""', '"') ELSE f END, ' ' || chr(9)), ''), 'NULL'), 'null')) AS cells
