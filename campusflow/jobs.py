@@ -235,7 +235,11 @@ dq_scd2_current = _check("dq_scd2_current")
 
 
 def quality_audit_run(
-    spark: SparkSession, source_dir: str, batch_id: str | None = None, run_time: dt.datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    source_dir: str,
+    batch_id: str | None = None,
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
+    pipeline: Pipeline | None = None,
 ) -> DataFrame:
     p = _pipeline(spark, source_dir, pipeline)
     if batch_id is None:

@@ -62,7 +62,7 @@ def replay(ws: Workspace, entity: str, staged: DataFrame, raw: DataFrame) -> Dat
     """
     feed, rows, columns = _candidates(entity, staged)
     keep = list(dict.fromkeys([*columns, *LATEST_BY]))
-    rows = rows.select(*keep, "batch_id")
+    rows = ws.write(rows.select(*keep, "batch_id"), f"{entity}_valid_rows")
     steps = batch_as_of(raw).orderBy("batch_id").collect()
     history = rows.select(
         *columns,

@@ -23,7 +23,7 @@ from campusflow.plans.feeds import FEEDS
 from campusflow.plans.raw import loaded_rows
 from campusflow.plans.schema_tests import run_column_tests
 from campusflow.plans.staging import stage
-from campusflow.sources.tables import read_tables
+from campusflow.sources.tables import read_tables, spread
 from campusflow.workspace import Workspace
 
 ENTITIES = ("students", "colleges", "companies", "offers")
@@ -38,6 +38,17 @@ class Pipeline:
         self.ws = workspace or Workspace(spark)
         self._memo: dict[str, DataFrame] = {}
 
+    def source(self, entity: str) -> DataFrame:
+        """A raw feed table, spread over the cluster's cores if it is read in
+        fewer splits than there are cores (a small input, so the copy is
+        cheap); larger inputs are read in place."""
+        def build():
+            df = self.raw[entity]
+            spread_df = spread(df)
+            return df if spread_df is df else self.ws.write(spread_df, "spread", entity)
+
+        return self._once(f"source_{entity}", build, write=False)
+
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, workspace: Workspace | None = None) -> "Pipeline":
         return cls(spark, read_tables(spark, folder, ENTITIES), workspace)
@@ -50,10 +61,11 @@ class Pipeline:
 
     # staging and cleaning
     def staged(self, entity: str) -> DataFrame:
-        return stage(self.raw[entity], FEEDS[entity])
+        """Typed rows of a feed (a lazy projection of the raw table)."""
+        return stage(self.source(entity), FEEDS[entity])
 
     def loaded(self, entity: str) -> DataFrame:
-        return loaded_rows(self.raw[entity], FEEDS[entity])
+        return loaded_rows(self.source(entity), FEEDS[entity])
 
     def clean_students(self) -> DataFrame:
         return self._once("clean_students", lambda: cleaning.clean_students(self.staged("students")))
@@ -76,14 +88,14 @@ class Pipeline:
     def history(self, entity: str) -> DataFrame:
         """Backfilled history with the batches that opened and closed versions."""
         return self._once(
-            f"{entity}_history", lambda: history.backfill(entity, self.staged(entity), self.raw[entity])
+            f"{entity}_history", lambda: history.backfill(entity, self.staged(entity), self.source(entity))
         )
 
     def replayed_history(self, entity: str) -> DataFrame:
         """History advanced one persisted batch at a time."""
         return self._once(
             f"{entity}_history_replayed",
-            lambda: history.replay(self.ws, entity, self.staged(entity), self.raw[entity]),
+            lambda: history.replay(self.ws, entity, self.staged(entity), self.source(entity)),
             write=False,
         )
 

@@ -14,18 +14,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.functions.parse import lenient_double, lenient_whole
-from campusflow.functions.text import clean_columns
+from campusflow.functions.text import TRIM_CHARS, clean_columns
 from campusflow.plans.feeds import DECIMAL, INT, LINEAGE_COLUMNS, Feed
 from campusflow.sources.csv_lines import parse_lines
 
 
-def fits_widths(feed: Feed) -> Column:
-    """True when no text field is wider than its width. Applied to cleaned
-    (trimmed) fields; a missing-value token is never wider than a field."""
+def fits_widths(feed: Feed, trimmed: bool = True) -> Column:
+    """True when no text field, trimmed, is wider than its width (a
+    missing-value token is never wider than a field). For untrimmed fields
+    the raw length is tested first and the trim is only paid for fields that
+    might be too wide."""
     ok = F.lit(True)
     for f in feed.fields:
-        if not f.numeric:
-            ok = ok & F.coalesce(F.length(f.name) <= f.width, F.lit(True))
+        if f.numeric:
+            continue
+        c = F.col(f.name)
+        fits = F.length(c) <= f.width
+        if not trimmed:
+            fits = fits | (F.length(F.btrim(c, F.lit(TRIM_CHARS))) <= f.width)
+        ok = ok & F.coalesce(fits, F.lit(True))
     return ok
 
 
@@ -38,13 +45,6 @@ def _raw_value(feed: Feed, name: str) -> Column:
     return F.col(name)
 
 
-def bind_raw(fields: DataFrame, feed: Feed) -> DataFrame:
-    """Cleaned text fields -> loadable raw rows: width rule applied, numbers parsed."""
-    kept = fields.where(fits_widths(feed))
-    others = [c for c in kept.columns if c not in feed.columns]
-    return kept.select(*[_raw_value(feed, c) for c in feed.columns], *others)
-
-
 def load_lines(lines: DataFrame, feed: Feed, load_time: datetime) -> DataFrame:
     """Raw rows of one feed from landed CSV lines (file_name, line_no, line).
 
@@ -67,8 +67,10 @@ def loaded_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     """Rows of a raw feed table as the loader keeps them: over-wide rows
     skipped, text trimmed with missing-value tokens as NULL (case kept), and
     numeric fields parsed."""
-    cleaned = clean_columns(raw.select(*feed.columns, *LINEAGE_COLUMNS), feed.columns)
-    return bind_raw(cleaned, feed)
+    kept = raw.select(*feed.columns, *LINEAGE_COLUMNS).where(fits_widths(feed, trimmed=False))
+    cleaned = clean_columns(kept, feed.columns)
+    others = [c for c in cleaned.columns if c not in feed.columns]
+    return cleaned.select(*[_raw_value(feed, c) for c in feed.columns], *others)
 
 
 def text_rows(lines: DataFrame, feed: Feed, load_time: datetime) -> DataFrame:

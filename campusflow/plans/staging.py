@@ -48,8 +48,9 @@ def _typed(f: Field) -> Column:
 
 def stage(raw: DataFrame, feed: Feed) -> DataFrame:
     """Typed rows of a raw feed table (text fields as landed)."""
-    cleaned = clean_columns(raw.select(*feed.columns, *LINEAGE_COLUMNS), feed.columns)
-    return cleaned.where(fits_widths(feed)).select(
+    kept = raw.select(*feed.columns, *LINEAGE_COLUMNS).where(fits_widths(feed, trimmed=False))
+    cleaned = clean_columns(kept, feed.columns)
+    return cleaned.select(
         *[_typed(f).alias(f.name) for f in feed.fields],
         F.col("load_ts").cast("timestamp_ntz").alias("load_ts"),
         F.col("file_name"),

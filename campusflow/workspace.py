@@ -42,7 +42,7 @@ class Workspace:
         also cuts the lineage of everything computed before it."""
         p = self.path(*parts)
         df.write.mode(mode).parquet(p)
-        return self.spark.read.parquet(p)
+        return self.spark.read.schema(df.schema).parquet(p)
 
     def read(self, *parts: str) -> DataFrame:
         return self.spark.read.parquet(self.path(*parts))
