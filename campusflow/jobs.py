@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.plans import governance, ingest, quality, reports
+from campusflow.plans import governance, ingest, quality, reports, trends
 from campusflow.plans.feeds import FEEDS
 from campusflow.plans.history import public_history
 from campusflow.plans.marts import EXPLORER_COLUMNS
@@ -314,6 +314,22 @@ def land_batch_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.land_batch_files(spark, read_table(spark, source_dir, "offers"), ws.path("landing"))
 
 
+def offers_weekly_funnel(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    """Offer lines, accepted and joined lines as they stood after each weekly batch."""
+    return trends.weekly_funnel(_pipeline(spark, source_dir, pipeline).staged("offers"))
+
+
+def quality_trend_by_batch(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    """Violations of each raw quality check per batch."""
+    return trends.quality_trend(_pipeline(spark, source_dir, pipeline).quality_checks())
+
+
+def fact_placement_missed_lines(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    """Cleaned offer lines the incremental fact never received."""
+    p = _pipeline(spark, source_dir, pipeline)
+    return trends.missed_lines(p.clean_offers(), p.fact_incremental(), p.first_valid_batches())
+
+
 def placement_full_run(spark: SparkSession, source_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     from campusflow.plans.refresh import full_run
 

@@ -122,8 +122,8 @@ class Pipeline:
         """The fact maintained batch by batch with high-water marks and upserts."""
         return self._once("fact_placement_incremental", self._replay_fact, write=False)
 
-    def _replay_fact(self) -> DataFrame:
-        # When each parent key first has a valid row: it is a parent from then on.
+    def first_valid_batches(self) -> dict[str, DataFrame]:
+        """Per parent key, the batch of its first valid row: it is a parent from then on."""
         firsts = {}
         for entity, valid, key in (
             ("students", cleaning.valid_students, "student_id"),
@@ -131,6 +131,10 @@ class Pipeline:
             ("companies", cleaning.valid_companies, "company_id"),
         ):
             firsts[key] = valid(self.staged(entity)).groupBy(key).agg(F.min("batch_id").alias(f"_first_{key}"))
+        return firsts
+
+    def _replay_fact(self) -> DataFrame:
+        firsts = self.first_valid_batches()
         offers = cleaning.valid_offers(self.staged("offers"))
         for key, first in firsts.items():
             offers = offers.join(first, key)

@@ -96,6 +96,12 @@ def test_hand_built_refresh(spark):
     assert set(inc) == {"OF1"}
     assert inc["OF1"].offer_status == "JOINED"
 
+    missed = jobs.fact_placement_missed_lines(None, None, pipeline=p).collect()
+    assert [(m.offer_id, m.batch_id, m.student_first_batch) for m in missed] == [("OF2", "batch_20250901", "batch_20250902")]
+
+    funnel = [(r.batch_id, r.offer_lines, r.accepted_lines, r.joined_lines) for r in jobs.offers_weekly_funnel(None, None, pipeline=p).collect()]
+    assert funnel == [("batch_20250901", 2, 0, 0), ("batch_20250902", 2, 1, 0), ("batch_20250903", 3, 1, 1)]
+
     stepped = sorted(public_history(p.replayed_history("students"), "students").collect(), key=repr)
     assert stepped == sorted(public_history(p.history("students"), "students").collect(), key=repr)
 
