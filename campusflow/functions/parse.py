@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain or exponent decimal number: 12, -3.5, .5, 5., 1e2, 2.5E-3.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # Calendar date in ISO form.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Date and time to the second, with a space or T between them.
@@ -62,3 +62,30 @@ def lenient_timestamp(col: Column | str) -> Column:
     """A valid 'yyyy-MM-dd HH:mm:ss' (space or T) timestamp without zone, else NULL."""
     c = _c(col)
     return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
+
+
+# The same rules as SQL text over a column name, for building whole
+# projections in one call.
+def whole_sql(c: str) -> str:
+    return f"CASE WHEN {c} RLIKE '{NUMBER_PATTERN}' THEN try_cast({c} AS decimal(38,0)) END"
+
+
+def int_sql(c: str) -> str:
+    return f"try_cast({whole_sql(c)} AS int)"
+
+
+def decimal_sql(c: str, precision: int, scale: int) -> str:
+    return f"CASE WHEN {c} RLIKE '{NUMBER_PATTERN}' THEN try_cast({c} AS decimal({precision},{scale})) END"
+
+
+def double_sql(c: str) -> str:
+    d = f"try_cast(CASE WHEN {c} RLIKE '{NUMBER_PATTERN}' THEN {c} END AS double)"
+    return f"CASE WHEN abs({d}) < double('infinity') THEN {d} END"
+
+
+def date_sql(c: str) -> str:
+    return f"CASE WHEN {c} RLIKE '{DATE_PATTERN}' THEN try_cast({c} AS date) END"
+
+
+def timestamp_sql(c: str) -> str:
+    return f"CASE WHEN {c} RLIKE '{TIMESTAMP_PATTERN}' THEN try_cast({c} AS timestamp_ntz) END"

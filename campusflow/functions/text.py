@@ -32,12 +32,31 @@ def normalize_text(col: Column | str, upper: bool = False) -> Column:
     return F.upper(t) if upper else t
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+# SQL text of the trim characters and the missing-value tokens.
+TRIM_SQL = "' \\t'"
+TOKENS_SQL = ", ".join("'" + t + "'" for t in NULL_TOKENS)
+
+
 def clean_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """clean_text applied to `columns` of `df`, other columns unchanged.
 
     Trimming and the token test are separate projections, so each field is
     trimmed once even though the token test reads the trimmed text twice.
+    Both are written as SQL expressions: one call builds each projection.
     """
     cols = set(columns)
-    t = df.select(*[trimmed(c).alias(c) if c in cols else F.col(c) for c in df.columns])
-    return t.select(*[F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)).alias(c) if c in cols else F.col(c) for c in t.columns])
+    names = df.columns
+    t = df.selectExpr(
+        *[f"btrim({quoted(c)}, {TRIM_SQL}) AS {quoted(c)}" if c in cols else quoted(c) for c in names]
+    )
+    return t.selectExpr(
+        *[
+            f"CASE WHEN {quoted(c)} NOT IN ({TOKENS_SQL}) THEN {quoted(c)} END AS {quoted(c)}" if c in cols else quoted(c)
+            for c in names
+        ]
+    )

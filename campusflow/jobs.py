@@ -80,16 +80,24 @@ def company_history_scd2(spark: SparkSession, source_dir: str, pipeline: Pipelin
     return public_history(_pipeline(spark, source_dir, pipeline).replayed_history("companies"), "companies")
 
 
+def _published(p: Pipeline, df: DataFrame, name: str) -> DataFrame:
+    """Write a dimension as its own table (replacing an earlier one) and return it."""
+    return p.ws.write(df, "published", name)
+
+
 def dim_student(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
-    return _pipeline(spark, source_dir, pipeline).dim_student()
+    p = _pipeline(spark, source_dir, pipeline)
+    return _published(p, p.dim_student(), "dim_student")
 
 
 def dim_company(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
-    return _pipeline(spark, source_dir, pipeline).dim_company()
+    p = _pipeline(spark, source_dir, pipeline)
+    return _published(p, p.dim_company(), "dim_company")
 
 
 def dim_college(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
-    return _pipeline(spark, source_dir, pipeline).dim_college()
+    p = _pipeline(spark, source_dir, pipeline)
+    return _published(p, p.dim_college(), "dim_college")
 
 
 # fact and views

@@ -86,10 +86,23 @@ class Pipeline:
 
     # history and dimensions
     def history(self, entity: str) -> DataFrame:
-        """Backfilled history with the batches that opened and closed versions."""
-        return self._once(
-            f"{entity}_history", lambda: history.backfill(entity, self.staged(entity), self.source(entity))
-        )
+        """Backfilled history with the batches that opened and closed versions
+        (a projection of the written version table)."""
+        versions = self._versions(entity)
+        from campusflow.plans.cleaning import COMPANY_COLUMNS, STUDENT_COLUMNS
+
+        columns = STUDENT_COLUMNS if entity == "students" else COMPANY_COLUMNS
+        return versions.select(*columns, "valid_from", "valid_to", "opened_in", "closed_in")
+
+    def _versions(self, entity: str) -> DataFrame:
+        """History and dimension attributes in one written table per entity."""
+        def build():
+            hist = history.backfill(entity, self.staged(entity), self.source(entity))
+            build_dim = dimensions.dim_student if entity == "students" else dimensions.dim_company
+            keep = [c for c in hist.columns if c not in build_dim(hist).columns]
+            return build_dim(hist, extra=tuple(keep))
+
+        return self._once(f"{entity}_versions", build)
 
     def replayed_history(self, entity: str) -> DataFrame:
         """History advanced one persisted batch at a time."""
@@ -99,14 +112,14 @@ class Pipeline:
             write=False,
         )
 
-    def dim_student(self) -> DataFrame:
-        return self._once("dim_student", lambda: dimensions.dim_student(self.history("students")))
+    def dim_student(self, extra=()) -> DataFrame:
+        return self._versions("students").select(*dimensions.DIM_STUDENT_COLUMNS, *extra)
 
-    def dim_company(self) -> DataFrame:
-        return self._once("dim_company", lambda: dimensions.dim_company(self.history("companies")))
+    def dim_company(self, extra=()) -> DataFrame:
+        return self._versions("companies").select(*dimensions.DIM_COMPANY_COLUMNS, *extra)
 
     def dim_college(self) -> DataFrame:
-        return self._once("dim_college", lambda: dimensions.dim_college(self.clean_colleges()))
+        return dimensions.dim_college(self.clean_colleges())
 
     def dim_date(self) -> DataFrame:
         return self._once("dim_date", lambda: dimensions.dim_date(self.spark), write=False)
@@ -144,8 +157,8 @@ class Pipeline:
             "fact_incremental_candidates",
         )
         college_first = self.ws.write(firsts["college_id"], "fact_incremental_college_first")
-        student_dim = dimensions.dim_student(self.history("students"), extra=("opened_in", "closed_in"))
-        company_dim = dimensions.dim_company(self.history("companies"), extra=("opened_in", "closed_in"))
+        student_dim = self.dim_student(extra=("opened_in", "closed_in"))
+        company_dim = self.dim_company(extra=("opened_in", "closed_in"))
         batches = sorted(
             {r["batch_id"] for e in ENTITIES for r in self.raw[e].select("batch_id").distinct().collect()}
         )

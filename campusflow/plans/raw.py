@@ -13,8 +13,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.functions.parse import lenient_double, lenient_whole
-from campusflow.functions.text import TRIM_CHARS, clean_columns
+from campusflow.functions.parse import double_sql, whole_sql
+from campusflow.functions.text import TRIM_SQL, clean_columns, quoted
 from campusflow.plans.feeds import DECIMAL, INT, LINEAGE_COLUMNS, Feed
 from campusflow.sources.csv_lines import parse_lines
 
@@ -24,25 +24,27 @@ def fits_widths(feed: Feed, trimmed: bool = True) -> Column:
     missing-value token is never wider than a field). For untrimmed fields
     the raw length is tested first and the trim is only paid for fields that
     might be too wide."""
-    ok = F.lit(True)
+    terms = []
     for f in feed.fields:
         if f.numeric:
             continue
-        c = F.col(f.name)
-        fits = F.length(c) <= f.width
+        c = quoted(f.name)
+        fits = f"length({c}) <= {f.width}"
         if not trimmed:
-            fits = fits | (F.length(F.btrim(c, F.lit(TRIM_CHARS))) <= f.width)
-        ok = ok & F.coalesce(fits, F.lit(True))
-    return ok
+            fits = f"({fits} OR length(btrim({c}, {TRIM_SQL})) <= {f.width})"
+        terms.append(f"coalesce({fits}, true)")
+    return F.expr(" AND ".join(terms) or "true")
 
 
-def _raw_value(feed: Feed, name: str) -> Column:
+def _raw_value(feed: Feed, name: str) -> str:
+    """SQL text of a loaded raw field: numbers parsed, text as it is."""
     f = feed.field(name)
+    c = quoted(name)
     if f.kind == INT:
-        return lenient_whole(F.col(name)).alias(name)
+        return f"{whole_sql(c)} AS {c}"
     if f.kind == DECIMAL:
-        return lenient_double(F.col(name)).alias(name)
-    return F.col(name)
+        return f"{double_sql(c)} AS {c}"
+    return c
 
 
 def load_lines(lines: DataFrame, feed: Feed, load_time: datetime) -> DataFrame:
@@ -53,7 +55,7 @@ def load_lines(lines: DataFrame, feed: Feed, load_time: datetime) -> DataFrame:
     """
     widths = [None if f.numeric else f.width for f in feed.fields]
     parsed = parse_lines(lines, feed.columns, widths)
-    bound = parsed.select(*[_raw_value(feed, c) for c in feed.columns], "file_name", "row_number")
+    bound = parsed.selectExpr(*[_raw_value(feed, c) for c in feed.columns], "file_name", "row_number")
     return bound.select(
         *feed.columns,
         F.lit(load_time).cast("timestamp_ntz").alias("load_ts"),
@@ -70,7 +72,7 @@ def loaded_rows(raw: DataFrame, feed: Feed) -> DataFrame:
     kept = raw.select(*feed.columns, *LINEAGE_COLUMNS).where(fits_widths(feed, trimmed=False))
     cleaned = clean_columns(kept, feed.columns)
     others = [c for c in cleaned.columns if c not in feed.columns]
-    return cleaned.select(*[_raw_value(feed, c) for c in feed.columns], *others)
+    return cleaned.selectExpr(*[_raw_value(feed, c) for c in feed.columns], *[quoted(c) for c in others])
 
 
 def text_rows(lines: DataFrame, feed: Feed, load_time: datetime) -> DataFrame:

@@ -10,13 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.functions.parse import (
-    lenient_date,
-    lenient_decimal,
-    lenient_int,
-    lenient_timestamp,
-)
-from campusflow.functions.text import clean_columns
+from campusflow.functions.parse import date_sql, decimal_sql, int_sql, timestamp_sql
+from campusflow.functions.text import clean_columns, quoted
 from campusflow.plans.feeds import (
     COLLEGES,
     COMPANIES,
@@ -33,29 +28,32 @@ from campusflow.plans.feeds import (
 from campusflow.plans.raw import fits_widths
 
 
-def _typed(f: Field) -> Column:
-    c = F.col(f.name)
+def _typed(f: Field) -> str:
+    """SQL text of a staged field over its cleaned text."""
+    c = quoted(f.name)
     if f.kind == INT:
-        return lenient_int(c)
-    if f.kind == DECIMAL:
-        return lenient_decimal(c, f.precision, f.scale)
-    if f.kind == DATE:
-        return lenient_date(c)
-    if f.kind == TIMESTAMP:
-        return lenient_timestamp(c)
-    return F.upper(c) if f.upper else c
+        e = int_sql(c)
+    elif f.kind == DECIMAL:
+        e = decimal_sql(c, f.precision, f.scale)
+    elif f.kind == DATE:
+        e = date_sql(c)
+    elif f.kind == TIMESTAMP:
+        e = timestamp_sql(c)
+    else:
+        e = f"upper({c})" if f.upper else c
+    return f"{e} AS {c}"
 
 
 def stage(raw: DataFrame, feed: Feed) -> DataFrame:
     """Typed rows of a raw feed table (text fields as landed)."""
     kept = raw.select(*feed.columns, *LINEAGE_COLUMNS).where(fits_widths(feed, trimmed=False))
     cleaned = clean_columns(kept, feed.columns)
-    return cleaned.select(
-        *[_typed(f).alias(f.name) for f in feed.fields],
-        F.col("load_ts").cast("timestamp_ntz").alias("load_ts"),
-        F.col("file_name"),
-        F.col("row_number").cast("bigint").alias("row_number"),
-        F.col("batch_id"),
+    return cleaned.selectExpr(
+        *[_typed(f) for f in feed.fields],
+        "CAST(load_ts AS timestamp_ntz) AS load_ts",
+        "file_name",
+        "CAST(row_number AS bigint) AS row_number",
+        "batch_id",
     )
 
 
