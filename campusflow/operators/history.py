@@ -29,6 +29,10 @@ def _changed(a: Column, b: Column, tracked: Sequence[str]) -> Column:
     return diff
 
 
+def _changed_sql(a: str, b: str, tracked: Sequence[str]) -> str:
+    return "(" + " OR ".join(f"NOT ({a}.`{t}` <=> {b}.`{t}`)" for t in tracked) + ")"
+
+
 def scd2_snapshot(
     history: DataFrame,
     source: DataFrame,
@@ -91,28 +95,25 @@ def scd2_backfill(
     """
     per_batch = latest_per_key(candidates, [*keys, batch_col], by)
     payload = [c for c in dict.fromkeys([*by, *columns])]
-    w_run = Window.partitionBy(*keys).orderBy(batch_col).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    w = Window.partitionBy(*keys).orderBy(batch_col)
-    running = per_batch.select(
-        *keys,
-        batch_col,
-        F.max(F.struct(*[F.col(c) for c in payload])).over(w_run).alias("_src"),
-    )
-    prev = F.lag("_src").over(w)
-    flagged = running.withColumn(
-        "_opens", prev.isNull() | _changed(F.col("_src"), prev, tracked)
-    )
-    versions = flagged.where("_opens").select(
-        *keys, batch_col, *[F.col("_src")[c].alias(c) for c in columns if c not in keys]
+    k = ", ".join(f"`{c}`" for c in keys)
+    b = f"`{batch_col}`"
+    by_key = f"PARTITION BY {k} ORDER BY {b}"
+    running = per_batch.selectExpr(
+        *[f"`{c}`" for c in keys],
+        b,
+        "max(struct(" + ", ".join(f"`{c}`" for c in payload) + f")) OVER ({by_key} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS _src",
     )
+    flagged = running.selectExpr(
+        "*", f"lag(_src) OVER ({by_key}) AS _prev"
+    ).where(F.expr(f"_prev IS NULL OR {_changed_sql('_src', '_prev', tracked)}"))
+    versions = flagged.selectExpr(*[f"`{c}`" for c in keys], b, *[f"_src.`{c}` AS `{c}`" for c in columns if c not in keys])
     versions = versions.join(batch_as_of, batch_col)
-    w_v = Window.partitionBy(*keys).orderBy(batch_col)
-    return versions.select(
-        *columns,
-        F.col("as_of").cast("timestamp_ntz").alias("valid_from"),
-        F.lead("as_of").over(w_v).cast("timestamp_ntz").alias("valid_to"),
-        F.col(batch_col).alias("opened_in"),
-        F.lead(batch_col).over(w_v).alias("closed_in"),
+    return versions.selectExpr(
+        *[f"`{c}`" for c in columns],
+        "CAST(as_of AS timestamp_ntz) AS valid_from",
+        f"CAST(lead(as_of) OVER ({by_key}) AS timestamp_ntz) AS valid_to",
+        f"{b} AS opened_in",
+        f"lead({b}) OVER ({by_key}) AS closed_in",
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.functions.calendar import calendar_parts
-from campusflow.functions.keys import date_key, hash_diff, surrogate_key, timestamp_text
+from campusflow.functions.keys import KEY_TIMESTAMP_FORMAT, date_key, surrogate_key
 from campusflow.plans.feeds import COMPANIES, STUDENTS
 
 # End of an open version's validity.
@@ -35,16 +35,20 @@ DIM_COLLEGE_COLUMNS = [
 
 
 def _versioned(history: DataFrame, key: str, sk: str, tracked, columns, extra=()) -> DataFrame:
-    out = history.withColumns(
-        {
-            sk: surrogate_key(F.col(key), timestamp_text("valid_from")),
-            "hash_diff": hash_diff(*tracked),
-            "eff_start_ts": F.col("valid_from"),
-            "eff_end_ts": F.coalesce(F.col("valid_to"), F.lit(OPEN_END).cast("timestamp_ntz")),
-            "is_current": F.col("valid_to").isNull(),
-        }
-    )
-    return out.select(*columns, *[c for c in extra if c in history.columns])
+    """Version key (MD5 of key || '||' || valid_from with milliseconds), change
+    hash of the tracked attributes (NULL as ''), validity interval with an
+    open end of 9999-12-31, and the current flag."""
+    derived = {
+        sk: f"CASE WHEN `{key}` IS NOT NULL AND valid_from IS NOT NULL THEN "
+        f"md5(concat_ws('||', CAST(`{key}` AS string), date_format(valid_from, '{KEY_TIMESTAMP_FORMAT}'))) END",
+        "hash_diff": "md5(concat_ws('||', " + ", ".join(f"coalesce(CAST(`{t}` AS string), '')" for t in tracked) + "))",
+        "eff_start_ts": "valid_from",
+        "eff_end_ts": f"coalesce(valid_to, TIMESTAMP_NTZ '{OPEN_END:%Y-%m-%d %H:%M:%S}')",
+        "is_current": "valid_to IS NULL",
+    }
+    present = set(history.columns)
+    exprs = [f"{derived[c]} AS `{c}`" if c in derived else f"`{c}`" for c in columns]
+    return history.selectExpr(*exprs, *[f"`{c}`" for c in extra if c in present])
 
 
 def dim_student(history: DataFrame, extra=()) -> DataFrame:

@@ -6,7 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campusflow.functions.keys import date_key, surrogate_key
 from campusflow.operators.temporal import lookup_key, resolve_version_key
 
 FACT_COLUMNS = [
@@ -24,11 +23,10 @@ def fact_rows(offers: DataFrame, dim_student: DataFrame, dim_company: DataFrame,
     f = resolve_version_key(offers, dim_student, "student_id", "offer_date", "sk_student")
     f = resolve_version_key(f, dim_company, "company_id", "offer_date", "sk_company")
     f = lookup_key(f, dim_college, "college_id", "sk_college")
-    f = f.withColumns(
-        {
-            "sk_fact_placement": surrogate_key("offer_id", "offer_line_id"),
-            "sk_offer_date": date_key("offer_date"),
-            "sk_join_date": date_key("expected_join_date"),
-        }
-    )
-    return f.select(*FACT_COLUMNS)
+    derived = {
+        "sk_fact_placement": "CASE WHEN offer_id IS NOT NULL AND offer_line_id IS NOT NULL THEN "
+        "md5(concat_ws('||', offer_id, CAST(offer_line_id AS string))) END",
+        "sk_offer_date": "CAST(date_format(offer_date, 'yyyyMMdd') AS int)",
+        "sk_join_date": "CAST(date_format(expected_join_date, 'yyyyMMdd') AS int)",
+    }
+    return f.selectExpr(*[f"{derived[c]} AS {c}" if c in derived else c for c in FACT_COLUMNS])

@@ -100,9 +100,9 @@ def executive_summary(fact: DataFrame) -> DataFrame:
         "total_candidates",
         "accepted_offers",
         "joined_offers",
-        rate_pct(F.col("accepted_offers"), F.col("total_offers")).alias("acceptance_rate_pct"),
-        rate_pct(F.col("joined_offers"), F.col("total_candidates")).alias("placement_rate_pct"),
-        rate_pct(F.col("joined_offers"), F.col("accepted_offers")).alias("join_conversion_rate_pct"),
+        rate_pct("accepted_offers", "total_offers").alias("acceptance_rate_pct"),
+        rate_pct("joined_offers", "total_candidates").alias("placement_rate_pct"),
+        rate_pct("joined_offers", "accepted_offers").alias("join_conversion_rate_pct"),
         "avg_ctc",
         "median_ctc",
         "min_ctc",
@@ -138,7 +138,7 @@ def college_performance(fact: DataFrame, dim_college: DataFrame, dim_student: Da
         "student_count",
         "accepted_offers",
         "joined_offers",
-        rate_pct(F.col("joined_offers"), F.col("student_count")).alias("placement_rate_pct"),
+        rate_pct("joined_offers", "student_count").alias("placement_rate_pct"),
         "avg_ctc",
         "median_ctc",
         "min_ctc",
@@ -166,8 +166,8 @@ def company_insights(fact: DataFrame, dim_company: DataFrame) -> DataFrame:
         "total_offers",
         "accepted_offers",
         "joined_offers",
-        rate_pct(F.col("accepted_offers"), F.col("total_offers")).alias("acceptance_rate_pct"),
-        rate_pct(F.col("joined_offers"), F.col("accepted_offers")).alias("join_conversion_rate_pct"),
+        rate_pct("accepted_offers", "total_offers").alias("acceptance_rate_pct"),
+        rate_pct("joined_offers", "accepted_offers").alias("join_conversion_rate_pct"),
         "avg_ctc",
         "median_ctc",
         "avg_monthly_stipend",

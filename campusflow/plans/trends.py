@@ -63,8 +63,8 @@ def weekly_funnel(staged_offers: DataFrame) -> DataFrame:
     )
     return out.select(
         "*",
-        rate_pct(F.col("accepted_lines"), F.col("offer_lines")).alias("acceptance_rate_pct"),
-        rate_pct(F.col("joined_lines"), F.col("accepted_lines")).alias("join_conversion_rate_pct"),
+        rate_pct("accepted_lines", "offer_lines").alias("acceptance_rate_pct"),
+        rate_pct("joined_lines", "accepted_lines").alias("join_conversion_rate_pct"),
     ).orderBy("batch_id")
 
 

@@ -164,10 +164,10 @@ def test_measures_are_exact(spark):
     expected = (s / len(big)).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
     assert df.agg(mean_2dp("x").alias("m")).first().m == expected
     counts = spark.createDataFrame([(1, 0), (2, 1), (1, 3)], "n long, d long")
-    got = [r.p for r in counts.select(rate_pct(F.col("n"), F.col("d")).alias("p")).collect()]
+    got = [r.p for r in counts.select(rate_pct("n", "d").alias("p")).collect()]
     assert got == [None, Decimal("200.00"), Decimal("33.33")]
     n, d = 12345678, 37037037
-    row = spark.createDataFrame([(n, d)], "n long, d long").select(rate_pct(F.col("n"), F.col("d")).alias("p")).first()
+    row = spark.createDataFrame([(n, d)], "n long, d long").select(rate_pct("n", "d").alias("p")).first()
     assert row.p == (Decimal(100 * n) / Decimal(d)).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
 
 
