@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the recruitment queries return.
+"""SQL (DuckDB dialect) stating what the recruitment queries return.
 
 Each query's SQL is the shared WITH list in plans/sql/recruitment_star.sql
 followed by the query's own SELECT in plans/sql/<query>.sql, over the source
@@ -13,7 +13,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent / "plans" / "sql"
 PRELUDE = "recruitment_star.sql"
 
-# Tables the reference SQL reads.
+# Tables the result SQL reads.
 SOURCE_TABLES = ("students", "colleges", "companies", "offers", "landed_lines", "file_manifest")
 
 

@@ -1,4 +1,4 @@
--- Shared definitions for the reference SQL of the recruitment queries
+-- Shared definitions for the result SQL of the recruitment queries
 -- (DuckDB dialect, over the raw tables students, colleges, companies,
 -- offers, landed_lines and file_manifest). Each query file appends its
 -- final SELECT to this WITH list.

@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB's result of the reference SQL."""
+"""Compare a Spark result with DuckDB's result of the SQL stating what a query returns."""
 
 from __future__ import annotations
 
