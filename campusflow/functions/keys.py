@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,3 +42,16 @@ def hash_diff(*cols: Column | str) -> Column:
 def date_key(col: Column | str) -> Column:
     """Date as a yyyymmdd integer; NULL stays NULL."""
     return F.date_format(_c(col), "yyyyMMdd").cast("int")
+
+
+def timestamp_literal(value: dt.datetime) -> Column:
+    """A wall-clock timestamp without zone as a literal. Built from text, so
+    the value does not depend on the Python process's or the session's zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
+def literal(value) -> Column:
+    """A literal, with datetimes as zone-free timestamps."""
+    if isinstance(value, dt.datetime):
+        return timestamp_literal(value)
+    return F.lit(value)

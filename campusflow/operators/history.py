@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from campusflow.functions.keys import timestamp_literal
+
 from campusflow.operators.dedup import latest_per_key
 
 
@@ -48,7 +50,7 @@ def scd2_snapshot(
     missing from the source stay open. Rerunning with the same snapshot
     changes nothing. History columns: `columns`, valid_from, valid_to.
     """
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = timestamp_literal(as_of)
     closed = history.where(F.col("valid_to").isNotNull())
     open_ = history.where(F.col("valid_to").isNull())
     h = open_.select(*keys, F.struct(*columns, "valid_from").alias("_h"))

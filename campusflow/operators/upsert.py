@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campusflow.functions.keys import literal
+
 
 def high_water_marks(target: DataFrame, columns: Sequence[str]) -> dict:
     """The target's maximum of each column (a single small aggregate row)."""
@@ -22,7 +24,7 @@ def changed_since(changes: DataFrame, marks: dict) -> DataFrame:
     cond = F.lit(False)
     for c, v in marks.items():
         if v is not None:
-            cond = cond | F.coalesce(F.col(c) > F.lit(v), F.lit(False))
+            cond = cond | F.coalesce(F.col(c) > literal(v), F.lit(False))
     return changes.where(cond)
 
 

@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusflow.functions.keys import timestamp_literal
+
 from campusflow.operators.dedup import latest_per_key
 from campusflow.operators.history import history_as_of
 from campusflow.operators.upsert import changed_since, high_water_marks, merge_upsert
@@ -247,7 +249,7 @@ def _dim_at(dim: DataFrame, batch: str) -> DataFrame:
     hist = history_as_of(dim.withColumn("valid_to", F.when(~F.col("is_current"), F.col("eff_end_ts"))), batch)
     return hist.withColumns(
         {
-            "eff_end_ts": F.coalesce("valid_to", F.lit(dimensions.OPEN_END).cast("timestamp_ntz")),
+            "eff_end_ts": F.coalesce("valid_to", timestamp_literal(dimensions.OPEN_END)),
             "is_current": F.col("valid_to").isNull(),
         }
     ).drop("valid_to", "opened_in", "closed_in")

@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusflow.functions.keys import timestamp_literal
+
 from campusflow.functions.keys import surrogate_key
 from campusflow.functions.parse import lenient_date
 from campusflow.operators.rules import duplicate_keys, orphans, violations
@@ -175,7 +177,7 @@ def reject_rows(results: dict[str, DataFrame], batch_id: str, rejected_at: dt.da
         "entity",
         "source_row",
         "reject_reason",
-        F.lit(rejected_at).cast("timestamp_ntz").alias("rejected_at"),
+        timestamp_literal(rejected_at).alias("rejected_at"),
     )
 
 
@@ -201,7 +203,7 @@ def audit_row(spark: SparkSession, summary: DataFrame, batch_id: str, run_time:
         F.lit(batch_id).alias("batch_id"),
         F.lit(AUDIT_FILE).alias("file_name"),
         F.lit(AUDIT_ENTITY).alias("entity"),
-        F.lit(run_time).cast("timestamp_ntz").alias("load_ts"),
+        timestamp_literal(run_time).alias("load_ts"),
         "row_count",
         F.when(F.col("row_count") == 0, "SUCCESS").otherwise("WARNING").alias("status"),
         F.when(F.col("row_count") > 0, F.format_string("%d quality violations", F.col("row_count"))).alias("error_msg"),

@@ -13,6 +13,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campusflow.functions.keys import timestamp_literal
+
 from campusflow.functions.parse import double_sql, whole_sql
 from campusflow.functions.text import TRIM_SQL, clean_columns, quoted
 from campusflow.plans.feeds import DECIMAL, INT, LINEAGE_COLUMNS, Feed
@@ -58,7 +60,7 @@ def load_lines(lines: DataFrame, feed: Feed, load_time: datetime) -> DataFrame:
     bound = parsed.selectExpr(*[_raw_value(feed, c) for c in feed.columns], "file_name", "row_number")
     return bound.select(
         *feed.columns,
-        F.lit(load_time).cast("timestamp_ntz").alias("load_ts"),
+        timestamp_literal(load_time).alias("load_ts"),
         "file_name",
         "row_number",
         F.split_part("file_name", F.lit("/"), F.lit(2)).alias("batch_id"),
@@ -81,7 +83,7 @@ def text_rows(lines: DataFrame, feed: Feed, load_time: datetime) -> DataFrame:
     parsed = parse_lines(lines, feed.columns)
     return parsed.select(
         *feed.columns,
-        F.lit(load_time).cast("timestamp_ntz").alias("load_ts"),
+        timestamp_literal(load_time).alias("load_ts"),
         "file_name",
         "row_number",
         F.split_part("file_name", F.lit("/"), F.lit(2)).alias("batch_id"),
