@@ -90,14 +90,19 @@ class Words:
 
     def windows(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """Index of the first word and hash of every run of `length` words of one text."""
-        n = len(self.starts) - length + 1
-        if n <= 0:
-            return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-        h = np.zeros(n, np.uint64)
-        for k in range(length):
-            h += self.hashes[k : n + k] * PLACE_CODES[k]
-        at = np.flatnonzero(self.row[:n] == self.row[length - 1 :])
-        return at, mix(h[at])
+        return run_hashes(self.hashes, self.row, length)
+
+
+def run_hashes(hashes: np.ndarray, row: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """First index and hash of every run of `length` hashes of one row."""
+    n = len(hashes) - length + 1
+    if n <= 0:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    h = np.zeros(n, np.uint64)
+    for k in range(length):
+        h += hashes[k : n + k] * PLACE_CODES[k]
+    at = np.flatnonzero(row[:n] == row[length - 1 :])
+    return at, mix(h[at])
 
 
 def chunks(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = CHUNK_BYTES) -> Iterator[tuple[pa.RecordBatch, Chunk]]:
