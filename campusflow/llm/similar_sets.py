@@ -134,11 +134,11 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     kinds = ws.write(usable.groupBy(*prints).agg(F.min("doc").alias("first")), "kinds")
     chosen = ws.write(usable.join(kinds.select(F.col("first").alias("doc")).distinct(), "doc").dropDuplicates(["doc"]), "chosen")
     index = ws.write(
-        chosen.select("doc", "size", "alone", F.posexplode(F.slice("shared", F.lit(1), F.col("indexed").cast("int"))).alias("k", "shingle")).select("shingle", "doc", "size", (F.col("size") - F.col("alone") - F.col("k")).alias("left")),
+        chosen.select("doc", "size", "alone", F.posexplode(F.slice("shared", F.lit(1), F.col("indexed").cast("int"))).alias("k", "shingle")).select("shingle", "doc", "size", "alone", (F.col("size") - F.col("alone") - F.col("k")).alias("left")),
         "index",
     )
-    # Equal work for equal lists: the same few sets stand first in all lists of a group.
-    heads = index.groupBy("shingle").agg(F.min(F.struct(F.xxhash64("doc").alias("order"), "doc", "size", "left")).alias("head"), F.count("*").alias("n")).where("n > 1")
+    # Of a group of copies, the one with the fewest shingles of its own is closest to the others.
+    heads = index.groupBy("shingle").agg(F.min(F.struct((F.col("alone") / F.col("size")).alias("order"), "doc", "size", "left")).alias("head"), F.count("*").alias("n")).where("n > 1")
     heads = ws.write(heads.select("shingle", F.col("head.doc").alias("other"), F.col("head.size").alias("other_size"), F.col("head.left").alias("other_left")), "heads")
     enough = F.expr(f"100 * least(left, other_left, size, other_size) >= {percent} * (size + other_size - least(left, other_left, size, other_size))")
 
