@@ -27,7 +27,7 @@ ROWS = 3
 SIMILARITY = 0.8
 
 #: Sorted hashes of a line's shingles: one match for each word, looking ahead from its first character.
-SHINGLES = rf"array_sort(array_distinct(transform(regexp_extract_all(line, '(?s)(?=(\\S.{{0,{SHINGLE - 1}}}))\\S+\\s*', 1), x -> xxhash64(x))))"
+SHINGLES = rf"sort_array(array_distinct(transform(regexp_extract_all(line, '(?s)(?=(\\S.{{0,{SHINGLE - 1}}}))\\S+\\s*', 1), x -> xxhash64(x))))"
 
 
 def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -44,9 +44,10 @@ def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", simi
     """
     ws = workspace or Workspace(docs.sparkSession)
     lines = lines_of(docs, key, text)
-    shingled = lines.select(F.xxhash64("line").alias("id"), F.expr(f"slice({SHINGLES}, 1, {SKETCH})").alias("sketch"))
-    bands = f"transform(sequence(1, greatest(size(sketch) - {ROWS - 1}, 1)), i -> xxhash64(slice(sketch, i, {ROWS})))"
-    banded = shingled.select("id", F.expr(bands).alias("bands"))
+    # The sketch is a lambda's argument: as a column, it would be computed again for each band.
+    of_sketch = f"transform(sequence(1, greatest(size(sketch) - {ROWS - 1}, 1)), i -> xxhash64(slice(sketch, i, {ROWS})))"
+    bands = f"transform(array(slice({SHINGLES}, 1, {SKETCH})), sketch -> {of_sketch})[0]"
+    banded = lines.select(F.xxhash64("line").alias("id"), F.expr(bands).alias("bands"))
     names = [f"band{i}" for i in range(SKETCH - ROWS + 1)]
     kinds = banded.select("id", *(F.get("bands", F.lit(i)).alias(n) for i, n in enumerate(names))).groupBy("id").agg(*(F.min(n).alias(n) for n in names))
     members = kinds.select("id", F.explode(F.array(*names)).alias("band")).where("band IS NOT NULL")
