@@ -45,21 +45,21 @@ def deal_slots(sizes: dict[int, int], shards: int, slots: int, before: list[int]
     loads, layout = [0] * shards, [-1] * slots
     mean = sum(sizes.values()) / shards
     order = sorted(range(slots), key=lambda s: (-sizes.get(s, 0), s))
-    kept_empty = [0] * shards
-    for s in order if before else ():
+    held = [0] * shards
+    for s in reversed(order) if before else ():  # so that few, large slots move
         size, shard = sizes.get(s, 0), before[s]
-        fits = loads[shard] + size <= mean if size and shard < shards else shard < shards and kept_empty[shard] < -(-slots // shards)
+        fits = loads[shard] + size <= mean if size and shard < shards else shard < shards and held[shard] < -(-slots // shards)
         if fits:
             layout[s] = shard
             loads[shard] += size
-            kept_empty[shard] += 1
-    heap = [(load, kept_empty[i], i) for i, load in enumerate(loads)]
+            held[shard] += 1
+    heap = [(load, held[i], i) for i, load in enumerate(loads)]
     heapq.heapify(heap)
     for s in order:
         if layout[s] < 0:
-            load, held, i = heap[0]
+            load, count, i = heap[0]
             layout[s] = i
-            heapq.heapreplace(heap, (load + sizes.get(s, 0), held + 1, i))
+            heapq.heapreplace(heap, (load + sizes.get(s, 0), count + 1, i))
     return layout
 
 

@@ -56,7 +56,7 @@ def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", simi
 
     places = ws.write(lines.select("doc", "line_no", F.xxhash64("line").alias("id")), "places")
     wanted = candidates.select("id").union(candidates.select("other")).distinct()
-    one_place = places.join(wanted, "id").groupBy("id").agg(F.min(F.struct("doc", "line_no")).alias("at")).select("id", "at.*")
+    one_place = places.where("doc IS NOT NULL").join(wanted, "id").groupBy("id").agg(F.min(F.struct("doc", "line_no")).alias("at")).select("id", "at.*")
     sets = ws.write(lines.join(one_place, ["doc", "line_no"]).select("id", F.expr(SHINGLES).alias("shingles")).dropDuplicates(["id"]), "sets")
     both = candidates.join(sets, "id").join(sets.select(F.col("id").alias("other"), F.col("shingles").alias("other_shingles")), "other")
     common = both.withColumn("common", F.size(F.array_intersect("shingles", "other_shingles")))
@@ -77,7 +77,8 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", sim
     count as one document.
     """
     lines = similar_lines(docs, key, text, similarity, workspace).groupBy("doc").agg(F.count("*").alias("n_lines"), F.array_sort(F.collect_set(F.when(~F.col("kept"), F.col("line_no")))).alias("removed_lines"))
-    found = docs.select(F.col(key).alias("doc")).distinct().join(lines, "doc", "left")
+    every = docs.select(F.col(key).alias("own")).distinct()
+    found = every.join(lines, F.col("own").eqNullSafe(F.col("doc")), "left").drop("doc").withColumnRenamed("own", "doc")
     none = F.array().cast("array<int>")
     return found.select(F.col("doc").alias(key), F.coalesce("n_lines", F.lit(0)).alias("n_lines"), F.coalesce(F.size("removed_lines"), F.lit(0)).cast("long").alias("n_removed"), F.coalesce("removed_lines", none).alias("removed_lines"))
 
