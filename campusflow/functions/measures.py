@@ -28,7 +28,7 @@ def cents_to_decimal_sql(c: str) -> str:
 def div_half_away_sql(num: str, den: str) -> str:
     """round(num / den) half away from zero, for integral num and positive den."""
     n, d = f"CAST({num} AS decimal(38,0))", f"CAST({den} AS decimal(38,0))"
-    q = f"floor((abs({n}) * 2 + {d}) / ({d} * 2))"
+    q = f"((abs({n}) * 2 + {d}) div ({d} * 2))"  # a decimal quotient would be rounded first
     return f"CASE WHEN {n} < 0 THEN -{q} ELSE {q} END"
 
 

@@ -219,7 +219,7 @@ def role_offer_explorer(spark: SparkSession, source_dir: str, role: str = DEFAUL
 # quality checks
 def _check(name: str):
     def run(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
-        return _pipeline(spark, source_dir, pipeline).quality_checks()[name]
+        return _pipeline(spark, source_dir, pipeline).quality_check(name)
 
     run.__name__ = name
     run.__doc__ = f"The {name} quality check over the source tables."
@@ -329,7 +329,7 @@ def offers_weekly_funnel(spark: SparkSession, source_dir: str, pipeline: Pipelin
 
 def quality_trend_by_batch(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
     """Violations of each raw quality check per batch."""
-    return trends.quality_trend(_pipeline(spark, source_dir, pipeline).quality_checks())
+    return trends.quality_trend(_pipeline(spark, source_dir, pipeline).quality_checks(trends.RAW_CHECKS))
 
 
 def fact_placement_missed_lines(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:

@@ -38,16 +38,16 @@ def expect_relationship(
     child: DataFrame, column: str, parent: DataFrame, field: str, keep: Sequence[str]
 ) -> DataFrame:
     """Child rows whose non-NULL `column` matches no parent `field`."""
-    p = parent.select(F.col(field).alias("_parent_key")).distinct()
+    p = parent.select(F.col(field).alias("_parent_key"))
     c = child.where(F.col(column).isNotNull())
     return c.join(p, F.col(column) == F.col("_parent_key"), "left_anti").select(*keep)
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, field: str, keep: Sequence[str]) -> DataFrame:
     """Child rows whose `column` matches no parent `field`; a NULL key is an
-    orphan. Parent keys are reduced to distinct values (map-side) first, so
-    the join's build side is one row per key however often it was sent."""
-    p = parent.select(F.col(field).alias("_parent_key")).distinct()
+    orphan. Parents join as they are: without an aggregate below the join,
+    Spark can split a child key that many rows share."""
+    p = parent.select(F.col(field).alias("_parent_key"))
     return child.join(p, F.col(column) == F.col("_parent_key"), "left_anti").select(*keep)
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from campusflow.plans.feeds import FEEDS
 from campusflow.plans.raw import loaded_rows
 from campusflow.plans.schema_tests import run_column_tests
 from campusflow.plans.staging import stage
-from campusflow.sources.tables import read_tables, spread
+from campusflow.sources.tables import read_tables
 from campusflow.workspace import Workspace
 
 ENTITIES = ("students", "colleges", "companies", "offers")
@@ -41,15 +42,8 @@ class Pipeline:
         self._memo: dict[str, DataFrame] = {}
 
     def source(self, entity: str) -> DataFrame:
-        """A raw feed table, spread over the cluster's cores if it is read in
-        fewer splits than there are cores (a small input, so the copy is
-        cheap); larger inputs are read in place."""
-        def build():
-            df = self.raw[entity]
-            spread_df = spread(df)
-            return df if spread_df is df else self.ws.write(spread_df, "spread", entity)
-
-        return self._once(f"source_{entity}", build, write=False)
+        """A raw feed table."""
+        return self.raw[entity]
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, workspace: Workspace | None = None) -> "Pipeline":
@@ -200,16 +194,14 @@ class Pipeline:
         return reports.filtered_offers(self.offer_explorer(), selections)
 
     # quality
-    def quality_checks(self) -> dict[str, DataFrame]:
-        loaded = {e: self.loaded(e) for e in ENTITIES}
-        star = {
-            "fact": self.fact(),
-            "dim_student": self.dim_student(),
-            "dim_company": self.dim_company(),
-            "dim_college": self.dim_college(),
-            "dim_date": self.dim_date(),
-        }
-        return quality.check_results(loaded, star)
+    def quality_check(self, name: str) -> DataFrame:
+        """One check; only the tables that it reads are built."""
+        star = {"fact": self.fact, "dim_student": self.dim_student, "dim_company": self.dim_company, "dim_college": self.dim_college, "dim_date": self.dim_date}
+        check, tables = quality.READS[name]
+        return check(*(self.loaded(t) if t in ENTITIES else star[t]() for t in tables))
+
+    def quality_checks(self, names: Iterable[str] = tuple(quality.READS)) -> dict[str, DataFrame]:
+        return {name: self.quality_check(name) for name in names}
 
     def quality_audit(self, batch_id: str, run_time: dt.datetime) -> tuple[DataFrame, DataFrame]:
         """Run the fourteen checks: append every violation to the rejects table
@@ -219,7 +211,7 @@ class Pipeline:
         rejects = quality.reject_rows(self.quality_checks(), batch_id, run_time, run_id)
         rejects.write.mode("append").parquet(self.ws.path("rejects"))
         written = self.spark.read.parquet(self.ws.path("rejects")).where(F.col("run_id") == run_id)
-        summary = self.ws.write(quality.check_summary(self.spark, written), "quality_summary", run_id)
+        summary = self.ws.write(quality.check_summary(self.spark, written), "quality_summary", f"run_id={run_id}")
         audit = quality.audit_row(self.spark, summary, batch_id, run_time)
         audit.write.mode("append").parquet(self.ws.path("load_audit"))
         return summary, audit

@@ -129,26 +129,23 @@ AUDIT_FILE = "DATA_QUALITY_AUDIT"
 AUDIT_ENTITY = "ALL_ENTITIES"
 
 
-def check_results(loaded: dict[str, DataFrame], star: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    s, c, co, o = loaded["students"], loaded["colleges"], loaded["companies"], loaded["offers"]
-    return {
-        "dq_duplicate_students": dq_duplicate_students(s),
-        "dq_duplicate_colleges": dq_duplicate_colleges(c),
-        "dq_duplicate_companies": dq_duplicate_companies(co),
-        "dq_duplicate_offers": dq_duplicate_offers(o),
-        "dq_null_student_fields": dq_null_student_fields(s),
-        "dq_cgpa_range": dq_cgpa_range(s),
-        "dq_ctc_positive": dq_ctc_positive(o),
-        "dq_offer_status": dq_offer_status(o),
-        "dq_orphan_student": dq_orphan_student(o, s),
-        "dq_orphan_college": dq_orphan_college(o, c),
-        "dq_orphan_company": dq_orphan_company(o, co),
-        "dq_date_order": dq_date_order(o),
-        "dq_star_integrity": dq_star_integrity(
-            star["fact"], star["dim_student"], star["dim_company"], star["dim_college"], star["dim_date"]
-        ),
-        "dq_scd2_current": dq_scd2_current(star["dim_student"], star["dim_company"]),
-    }
+#: Each check with the tables that it reads: raw feeds, and tables of the star.
+READS = {
+    "dq_duplicate_students": (dq_duplicate_students, ("students",)),
+    "dq_duplicate_colleges": (dq_duplicate_colleges, ("colleges",)),
+    "dq_duplicate_companies": (dq_duplicate_companies, ("companies",)),
+    "dq_duplicate_offers": (dq_duplicate_offers, ("offers",)),
+    "dq_null_student_fields": (dq_null_student_fields, ("students",)),
+    "dq_cgpa_range": (dq_cgpa_range, ("students",)),
+    "dq_ctc_positive": (dq_ctc_positive, ("offers",)),
+    "dq_offer_status": (dq_offer_status, ("offers",)),
+    "dq_orphan_student": (dq_orphan_student, ("offers", "students")),
+    "dq_orphan_college": (dq_orphan_college, ("offers", "colleges")),
+    "dq_orphan_company": (dq_orphan_company, ("offers", "companies")),
+    "dq_date_order": (dq_date_order, ("offers",)),
+    "dq_star_integrity": (dq_star_integrity, ("fact", "dim_student", "dim_company", "dim_college", "dim_date")),
+    "dq_scd2_current": (dq_scd2_current, ("dim_student", "dim_company")),
+}
 
 
 def reject_rows(results: dict[str, DataFrame], batch_id: str, rejected_at: dt.datetime, run_id: str) -> DataFrame:

@@ -15,22 +15,3 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
     return {n: read_table(spark, folder, n) for n in names}
 
-
-# Inputs below this size are parsed where they are read: spreading them
-# would cost more than the parsing it parallelises.
-SPREAD_MIN_BYTES = 4 << 20
-
-
-def spread(df: DataFrame, min_bytes: int = SPREAD_MIN_BYTES) -> DataFrame:
-    """Spread a scan over the cluster's cores when it has fewer partitions.
-
-    Row-heavy parsing runs before the first shuffle, in as many tasks as the
-    scan has splits. Large inputs have far more splits than cores and pass
-    through untouched, as do tiny ones; only an input of a few splits (small
-    by construction, so cheap to move) pays for a round-robin repartition.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if size >= min_bytes and df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -184,3 +184,30 @@ def test_facets(spark):
     assert facet_filter(df, {"f1": ["a", "b"], "f2": ["x"]}).count() == 1
     assert facet_filter(df, {}).count() == 4
     assert [(r.facet, r.value) for r in facet_values(df, ["f1", "f2"]).collect()] == [("f1", "a"), ("f1", "b"), ("f2", "x"), ("f2", "y")]
+
+
+def test_a_mean_just_under_half_a_cent_rounds_down(spark):
+    paid = spark.range(10_000_001).selectExpr("CAST(CASE WHEN id < 5000000 THEN 0.01 ELSE 0.00 END AS decimal(10,2)) AS pay")
+    assert paid.select(mean_2dp("pay").alias("mean")).first()["mean"] == Decimal("0.00")
+
+
+def test_orphans_of_a_key_that_many_rows_share_are_split(spark):
+    """A third of the rows name one parent; the join must be able to deal them to several tasks."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        rows = spark.range(300_000).repartition(8).selectExpr("id", "IF(id % 3 = 0, 0, id) AS parent", "CAST(id AS string) AS name")
+        out = orphans(rows, "parent", spark.range(0, 300_000, 2).selectExpr("id AS key"), "key", ["id", "name"])
+        assert out.where("name IS NOT NULL").toPandas().shape[0] == 100_000
+        out.collect()
+        assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v) if v is not None else spark.conf.unset(k)

@@ -90,3 +90,9 @@ def test_dates_and_times(spark):
 def test_clean_text_tokens(spark):
     df = spark.createDataFrame([(" NULL ",), ("\tnull",), ("Null",), ("  ",), (" a b ",)], "s string")
     assert [r.c for r in df.select(clean_text(F.col("s")).alias("c")).collect()] == [None, None, "Null", None, "a b"]
+
+
+def test_a_very_long_quoted_field_skips_only_its_row(spark):
+    long = "x, " * 40_000
+    out = parse_lines(_lines(spark, ["A,B", f'1,"{long}"', '2,"y, ""z"""']), ["a", "b"], widths=[None, 150])
+    assert [(r.a, r.b) for r in out.collect()] == [("2", 'y, "z"')]

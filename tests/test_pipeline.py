@@ -221,3 +221,9 @@ def test_column_tests_catalogue(spark, data_root):
     assert by[("fact_placement", "sk_fact_placement", "unique")] == 0
     assert by[("dim_student", "sk_student", "unique")] == 0
     assert by[("stage_offers", "offer_status", "accepted_values")] > 0
+
+
+def test_a_raw_check_builds_no_other_table(spark, data_root):
+    p = Pipeline.from_folder(spark, str(data_root / "sf0.001"))
+    grades = p.quality_check("dq_cgpa_range")
+    assert p._memo == {} and all("/students.parquet" in f for f in grades.inputFiles())
