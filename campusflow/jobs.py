@@ -248,8 +248,10 @@ def quality_audit_run(
     batch_id: str | None = None,
     run_time: dt.datetime = DEFAULT_RUN_TIME,
     pipeline: Pipeline | None = None,
+    root: str | None = None,
 ) -> DataFrame:
-    p = _pipeline(spark, source_dir, pipeline)
+    """Violations per check; rejected rows and an audit row join those of earlier runs in `root`."""
+    p = pipeline or Pipeline.from_folder(spark, source_dir, Workspace(spark, root))
     if batch_id is None:
         batch_id = p.raw["offers"].agg(F.max("batch_id")).first()[0]
     summary, _ = p.quality_audit(batch_id, run_time)
@@ -290,11 +292,12 @@ def parse_landed_csv(spark: SparkSession, source_dir: str, entity: str = "offers
 
 
 def batch_ingest_landed_files(
-    spark: SparkSession, source_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME
+    spark: SparkSession, source_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None
 ) -> DataFrame:
-    """Load the landed batch into the four raw tables (replacing them), append
-    one audit row per landed file, and return the loaded offers rows."""
-    ws = Workspace(spark)
+    """Load the landed batch into the four raw tables (replacing those published
+    in `root`), append one audit row per landed file, and return the loaded
+    offers rows."""
+    ws = Workspace(spark, root)
     lines = _landed(spark, source_dir)
     raw = {e: ws.write(df, "raw", e) for e, df in ingest.load_batch(lines, load_time).items()}
     manifest = read_table(spark, source_dir, "file_manifest").join(
@@ -302,18 +305,23 @@ def batch_ingest_landed_files(
     )
     landed_batch = manifest.agg(F.max("batch_id")).first()[0] or "unknown"
     counts = ingest.load_audit_counts(raw, manifest)
-    ingest.audit_records(counts, landed_batch, load_time).write.mode("append").parquet(ws.path("load_audit"))
+    ws.append(ingest.audit_records(counts, landed_batch, load_time), "load_audit")
+    ws.publish({f"raw_{e}": ws.path("raw", e) for e in raw})
     return raw["offers"]
 
 
 def load_audit_counts(
-    spark: SparkSession, source_dir: str, run_batch_id: str = "batch_audit", run_time: dt.datetime = DEFAULT_RUN_TIME
+    spark: SparkSession,
+    source_dir: str,
+    run_batch_id: str = "batch_audit",
+    run_time: dt.datetime = DEFAULT_RUN_TIME,
+    root: str | None = None,
 ) -> DataFrame:
-    """Per-file loaded counts against the manifest; appended to the load audit."""
-    ws = Workspace(spark)
+    """Per-file loaded counts against the manifest; appended to the load audit in `root`."""
+    ws = Workspace(spark, root)
     raw = read_tables(spark, source_dir, ENTITIES)
     counts = ws.write(ingest.load_audit_counts(raw, read_table(spark, source_dir, "file_manifest")), "audit_counts")
-    ingest.audit_records(counts, run_batch_id, run_time).write.mode("append").parquet(ws.path("load_audit"))
+    ws.append(ingest.audit_records(counts, run_batch_id, run_time), "load_audit")
     return counts
 
 
@@ -338,10 +346,13 @@ def fact_placement_missed_lines(spark: SparkSession, source_dir: str, pipeline:
     return trends.missed_lines(p.clean_offers(), p.fact_incremental(), p.first_valid_batches())
 
 
-def placement_full_run(spark: SparkSession, source_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+def placement_full_run(
+    spark: SparkSession, source_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None
+) -> DataFrame:
+    """The whole refresh; tables are published, and audits kept, in `root`."""
     from campusflow.plans.refresh import full_run
 
-    return full_run(spark, source_dir, load_time)
+    return full_run(spark, source_dir, load_time, root)
 
 
 __all__ = sorted(

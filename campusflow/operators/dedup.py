@@ -18,3 +18,16 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], by: Sequence[str]) -> Dat
     order = [F.col(c).desc_nulls_last() for c in by]
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def latest_by_batch(df: DataFrame, keys: Sequence[str], by: Sequence[str], since: str, until: str) -> DataFrame:
+    """Every row that is its key's latest after some batch, ranking all once.
+
+    Rows count from batch `since` on. A row is the latest from then until the
+    batch in the new column `until`, where a greater one replaces it (NULL: never).
+    """
+    order = "struct(" + ", ".join(f"`{c}`" for c in by) + ")"
+    history = "PARTITION BY " + ", ".join(f"`{c}`" for c in keys) + f" ORDER BY `{since}`"
+    best = f"max({order}) OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    ranked = latest_per_key(df, [*keys, since], by).withColumn("_best", F.expr(best))
+    return ranked.where(f"_best IS NULL OR {order} > _best").drop("_best").withColumn(until, F.expr(f"lead(`{since}`) OVER ({history})"))

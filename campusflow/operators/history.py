@@ -117,15 +117,3 @@ def scd2_backfill(
         f"{b} AS opened_in",
         f"lead({b}) OVER ({by_key}) AS closed_in",
     )
-
-
-def history_as_of(history: DataFrame, batch: str) -> DataFrame:
-    """The backfilled history as it stood after `batch`: versions opened by
-    then, reopened where they closed later."""
-    closed_by_then = F.col("closed_in").isNotNull() & (F.col("closed_in") <= F.lit(batch))
-    return history.where(F.col("opened_in") <= F.lit(batch)).withColumns(
-        {
-            "valid_to": F.when(closed_by_then, F.col("valid_to")).otherwise(F.lit(None).cast("timestamp_ntz")),
-            "closed_in": F.when(closed_by_then, F.col("closed_in")),
-        }
-    )

@@ -6,37 +6,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def resolve_version_key(
-    facts: DataFrame,
-    dim: DataFrame,
-    key: str,
-    at: str,
-    sk: str,
-    out: str | None = None,
-    start: str = "eff_start_ts",
-    end: str = "eff_end_ts",
-    current: str = "is_current",
-) -> DataFrame:
-    """Add the surrogate key of the version valid at `at`:
-    date(start) <= at < date(end); where none matches (or `at` is NULL), the
-    current version's key.
-
-    Both lookups are equi-joins on the natural key (the interval test is a
-    residual condition), so they partition by key; versions of a key never
-    overlap once cut to dates, so a fact row matches at most one.
+def version_lists(dim: DataFrame, key: str, sk: str) -> DataFrame:
+    """One row per `key` with all of its versions: their key, the days from
+    which and before which they hold (no end for the current one), and, where
+    the dimension has them, the batches that opened and closed them.
+
+    A key has at most one version per batch, so lists stay short. Write the
+    result before joining facts with it: Spark splits the rows of a frequent
+    key only where no aggregate lies directly under the join.
+    """
+    fields = [
+        F.col(sk).alias("sk"),
+        F.to_date("eff_start_ts").alias("first_day"),
+        F.when(~F.col("is_current"), F.to_date("eff_end_ts")).alias("end_day"),
+        *[F.col(c) for c in ("opened_in", "closed_in") if c in dim.columns],
+    ]
+    return dim.groupBy(key).agg(F.collect_list(F.struct(*fields)).alias("versions"))
+
+
+def versions_after(lists: DataFrame, batch: str) -> DataFrame:
+    """The lists as they stood after `batch`: versions opened by then, reopened
+    where they closed later."""
+    known = F.filter("versions", lambda v: v["opened_in"] <= F.lit(batch))
+    return lists.withColumn(
+        "versions",
+        F.transform(known, lambda v: v.withField("end_day", F.when(v["closed_in"] <= F.lit(batch), v["end_day"]))),
+    )
+
+
+def resolve_version_key(facts: DataFrame, lists: DataFrame, key: str, at: str, out: str) -> DataFrame:
+    """Add the key of the version valid at `at` (first day <= at < end day);
+    where none is (or `at` is NULL), the current version's key.
+
+    One equi-join with the version lists; the version is picked inside the row.
     """
-    out = out or sk
-    d = dim.select(
-        F.col(key).alias("_pk"),
-        F.to_date(start).alias("_from"),
-        F.to_date(end).alias("_to"),
-        F.col(sk).alias("_pit_sk"),
+    pick = (
+        f"coalesce(get(filter(_versions, v -> v.first_day <= `{at}` AND (v.end_day IS NULL OR `{at}` < v.end_day)), 0).sk, "
+        "get(filter(_versions, v -> v.end_day IS NULL), 0).sk)"
     )
-    cur = dim.where(F.col(current)).select(F.col(key).alias("_ck"), F.col(sk).alias("_cur_sk"))
-    cond = (F.col(key) == F.col("_pk")) & (F.col("_from") <= F.col(at)) & (F.col(at) < F.col("_to"))
-    matched = facts.join(d, cond, "left").drop("_pk", "_from", "_to")
-    with_cur = matched.join(cur, F.col(key) == F.col("_ck"), "left").drop("_ck")
-    return with_cur.withColumn(out, F.coalesce("_pit_sk", "_cur_sk")).drop("_pit_sk", "_cur_sk")
+    listed = lists.select(F.col(key).alias("_key"), F.col("versions").alias("_versions"))
+    return facts.join(listed, F.col(key) == F.col("_key"), "left").withColumn(out, F.expr(pick)).drop("_key", "_versions")
 
 
 def lookup_key(facts: DataFrame, dim: DataFrame, key: str, sk: str) -> DataFrame:

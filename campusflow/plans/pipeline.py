@@ -14,10 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.functions.keys import timestamp_literal
-
-from campusflow.operators.dedup import latest_per_key
-from campusflow.operators.history import history_as_of
+from campusflow.operators.dedup import latest_by_batch
+from campusflow.operators.temporal import version_lists, versions_after
 from campusflow.operators.upsert import changed_since, high_water_marks, merge_upsert
 from campusflow.plans import cleaning, dimensions, governance, history, marts, quality, reports
 from campusflow.plans.cleaning import LATEST_BY
@@ -114,6 +112,11 @@ class Pipeline:
     def dim_company(self, extra=()) -> DataFrame:
         return self._versions("companies").select(*dimensions.DIM_COMPANY_COLUMNS, *extra)
 
+    def version_lists(self, entity: str) -> DataFrame:
+        """Each student's or company's versions in one row, for point-in-time lookups."""
+        key, sk = ("student_id", "sk_student") if entity == "students" else ("company_id", "sk_company")
+        return self._once(f"{entity}_version_lists", lambda: version_lists(self._versions(entity), key, sk))
+
     def dim_college(self) -> DataFrame:
         return dimensions.dim_college(self.clean_colleges())
 
@@ -124,7 +127,7 @@ class Pipeline:
     def fact(self) -> DataFrame:
         return self._once(
             "fact_placement",
-            lambda: fact_rows(self.clean_offers(), self.dim_student(), self.dim_company(), self.dim_college()),
+            lambda: fact_rows(self.clean_offers(), self.version_lists("students"), self.version_lists("companies"), self.dim_college()),
         )
 
     def fact_incremental(self) -> DataFrame:
@@ -143,32 +146,30 @@ class Pipeline:
         return firsts
 
     def _replay_fact(self) -> DataFrame:
-        firsts = self.first_valid_batches()
+        firsts = {key: self.ws.write(first, "first_batches", key) for key, first in self.first_valid_batches().items()}
         offers = cleaning.valid_offers(self.staged("offers"))
         for key, first in firsts.items():
             offers = offers.join(first, key)
-        eligible = F.greatest("batch_id", *[f"_first_{k}" for k in firsts])
-        candidates = self.ws.write(
-            offers.withColumn("_eligible_from", eligible).drop(*[f"_first_{k}" for k in firsts]),
+        eligible = offers.withColumn("_from", F.greatest("batch_id", *[f"_first_{k}" for k in firsts]))
+        cleaned = self.ws.write(
+            cleaning.outcome_flags(latest_by_batch(eligible, FACT_KEY, LATEST_BY, "_from", "_until")).select(
+                *cleaning.OFFER_COLUMNS, "load_ts", "batch_id", "_from", "_until"
+            ),
             "fact_incremental_candidates",
         )
-        college_first = self.ws.write(firsts["college_id"], "fact_incremental_college_first")
-        student_dim = self.dim_student(extra=("opened_in", "closed_in"))
-        company_dim = self.dim_company(extra=("opened_in", "closed_in"))
         batches = sorted(
             {r["batch_id"] for e in ENTITIES for r in self.raw[e].select("batch_id").distinct().collect()}
         )
         fact = None
         for batch in batches:
-            current = latest_per_key(candidates.where(F.col("_eligible_from") <= batch), FACT_KEY, LATEST_BY)
-            current = cleaning.outcome_flags(current).select(*cleaning.OFFER_COLUMNS, "load_ts", "batch_id")
+            current = cleaned.where((F.col("_from") <= batch) & (F.col("_until").isNull() | (F.col("_until") > batch)))
             marks = high_water_marks(fact, ["updated_at", "load_ts"]) if fact is not None else {}
             changes = changed_since(current, marks)
-            dims = [_dim_at(student_dim, batch), _dim_at(company_dim, batch)]
             colleges = self.dim_college().join(
-                college_first.where(F.col("_first_college_id") <= batch).select("college_id"), "college_id", "left_semi"
+                firsts["college_id"].where(F.col("_first_college_id") <= batch), "college_id", "left_semi"
             )
-            rows = fact_rows(changes, dims[0], dims[1], colleges)
+            versions = [versions_after(self.version_lists(e), batch) for e in ("students", "companies")]
+            rows = fact_rows(changes, *versions, colleges)
             merged = rows if fact is None else merge_upsert(fact, rows, FACT_KEY)
             fact = self.ws.write(merged.select(*FACT_COLUMNS), "fact_incremental", batch)
         return fact
@@ -209,11 +210,10 @@ class Pipeline:
         summary and the audit row."""
         run_id = uuid.uuid4().hex
         rejects = quality.reject_rows(self.quality_checks(), batch_id, run_time, run_id)
-        rejects.write.mode("append").parquet(self.ws.path("rejects"))
-        written = self.spark.read.parquet(self.ws.path("rejects")).where(F.col("run_id") == run_id)
+        written = self.ws.append(rejects, "rejects").where(F.col("run_id") == run_id)
         summary = self.ws.write(quality.check_summary(self.spark, written), "quality_summary", f"run_id={run_id}")
         audit = quality.audit_row(self.spark, summary, batch_id, run_time)
-        audit.write.mode("append").parquet(self.ws.path("load_audit"))
+        self.ws.append(audit, "load_audit")
         return summary, audit
 
     def column_tests(self) -> DataFrame:
@@ -235,13 +235,3 @@ class Pipeline:
         )
         return run_column_tests(self.spark, tables)
 
-
-def _dim_at(dim: DataFrame, batch: str) -> DataFrame:
-    """A versioned dimension as it stood after `batch`."""
-    hist = history_as_of(dim.withColumn("valid_to", F.when(~F.col("is_current"), F.col("eff_end_ts"))), batch)
-    return hist.withColumns(
-        {
-            "eff_end_ts": F.coalesce("valid_to", timestamp_literal(dimensions.OPEN_END)),
-            "is_current": F.col("valid_to").isNull(),
-        }
-    ).drop("valid_to", "opened_in", "closed_in")

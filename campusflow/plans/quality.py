@@ -81,7 +81,8 @@ def dq_star_integrity(
 ) -> DataFrame:
     """Fact rows whose student, company, college or offer-date key is NULL or
     has no dimension row; each violating row once. Dimension keys are unique,
-    so the existence lookups never multiply fact rows."""
+    so the lookups never multiply fact rows, and without an aggregate below the
+    joins Spark can split a key that many rows share."""
     out = fact
     checks = (
         ("sk_student", dim_student, "sk_student"),
@@ -92,7 +93,7 @@ def dq_star_integrity(
     missing = F.lit(False)
     for i, (fk, dim, pk) in enumerate(checks):
         flag = f"_has_{i}"
-        keys = dim.select(F.col(pk).alias(f"_k{i}")).distinct().withColumn(flag, F.lit(True))
+        keys = dim.select(F.col(pk).alias(f"_k{i}")).withColumn(flag, F.lit(True))
         out = out.join(keys, F.col(fk) == F.col(f"_k{i}"), "left")
         missing = missing | F.col(flag).isNull()
     return out.where(missing).select("sk_fact_placement", "offer_id", "offer_line_id")
@@ -167,7 +168,7 @@ def reject_rows(results: dict[str, DataFrame], batch_id: str, rejected_at: dt.da
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(
-        surrogate_key(F.lit(run_id), "reject_reason", "source_row").alias("reject_key"),
+        F.expr("uuid()").alias("reject_key"),
         F.lit(run_id).alias("run_id"),
         F.lit(batch_id).alias("batch_id"),
         "check_no",

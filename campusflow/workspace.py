@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,12 +28,20 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Workspace:
-    """A run's own folder of Parquet tables under the shared folder."""
+    """A run's own folder of Parquet tables, and what lasts between runs.
+
+    With a `root`, runs share it: tables that grow (load audit, rejects) gain
+    rows from each run, and `table` finds the newest published version of a
+    table by name, so a rerun replaces what readers see without touching files
+    that others may still read. Without one, everything stays in the run's
+    folder under the session's checkpoint folder.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        base = root or shared_folder(spark)
-        self.root = f"{base.rstrip('/')}/campusflow-run-{uuid.uuid4().hex}"
+        base = (root or shared_folder(spark)).rstrip("/")
+        self.root = f"{base}/campusflow-run-{uuid.uuid4().hex}"
+        self.lasting = base if root else self.root
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -44,5 +53,21 @@ class Workspace:
         df.write.mode(mode).parquet(p)
         return self.spark.read.schema(df.schema).parquet(p)
 
-    def read(self, *parts: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(*parts))
+    def append(self, df: DataFrame, name: str) -> DataFrame:
+        """Add rows to a table that grows from run to run; returns all of it."""
+        p = f"{self.lasting}/{name}"
+        df.write.mode("append").parquet(p)
+        return self.spark.read.schema(df.schema).parquet(p)
+
+    def publish(self, tables: dict[str, str]) -> None:
+        """Make the tables at these paths the ones that `table` finds by name."""
+        rows = self.spark.createDataFrame(list(tables.items()), "table_name string, location string")
+        self.append(rows.withColumn("published_at", F.current_timestamp()), "published_tables")
+
+    def table(self, name: str) -> DataFrame:
+        """The newest published table of this name."""
+        known = self.spark.read.parquet(f"{self.lasting}/published_tables").where(F.col("table_name") == name)
+        newest = known.agg(F.max_by("location", "published_at")).first()[0]
+        if newest is None:
+            raise LookupError(f"no table named {name} in {self.lasting}")
+        return self.spark.read.parquet(newest)

@@ -7,11 +7,11 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from campusflow.functions.measures import exact_median_2dp, mean_2dp, rate_pct
-from campusflow.operators.dedup import latest_per_key
+from campusflow.operators.dedup import latest_by_batch, latest_per_key
 from campusflow.operators.facets import facet_filter, facet_values
-from campusflow.operators.history import history_as_of, scd2_backfill, scd2_snapshot
+from campusflow.operators.history import scd2_backfill, scd2_snapshot
 from campusflow.operators.rules import expect_relationship, orphans
-from campusflow.operators.temporal import resolve_version_key
+from campusflow.operators.temporal import resolve_version_key, version_lists, versions_after
 from campusflow.operators.upsert import changed_since, high_water_marks, merge_upsert
 from campusflow.plans.cleaning import band, outcome_flags, valid_students
 
@@ -110,25 +110,71 @@ def test_history_backfill_and_steps_follow_the_rules(spark):
         assert sorted(again.collect(), key=repr) == sorted(history.collect(), key=repr)
     assert sorted(((r.k, r.t, r.u, r.valid_from, r.valid_to) for r in history.collect()), key=repr) == expected
 
-    mid = history_as_of(back, batches[2])
-    assert mid.where("valid_to is null").groupBy("k").count().where("count > 1").count() == 0
-
 
 def test_point_in_time_keys(spark):
     dim = spark.createDataFrame(
         [
-            ("s1", "v1", T(2025, 1, 1), T(2025, 1, 10, 8), False),
-            ("s1", "v2", T(2025, 1, 10, 8), T(2025, 1, 10, 20), False),
-            ("s1", "v3", T(2025, 1, 10, 20), T(9999, 12, 31), True),
+            ("s1", "v1", T(2025, 1, 1), T(2025, 1, 10, 8), False, "b1", "b2"),
+            ("s1", "v2", T(2025, 1, 10, 8), T(2025, 1, 10, 20), False, "b2", "b3"),
+            ("s1", "v3", T(2025, 1, 10, 20), T(9999, 12, 31), True, "b3", None),
         ],
-        "student_id string, sk string, eff_start_ts timestamp_ntz, eff_end_ts timestamp_ntz, is_current boolean",
+        "student_id string, sk string, eff_start_ts timestamp_ntz, eff_end_ts timestamp_ntz, is_current boolean, opened_in string, closed_in string",
     )
     facts = spark.createDataFrame(
         [("o1", "s1", dt.date(2025, 1, 5)), ("o2", "s1", dt.date(2025, 1, 10)), ("o3", "s1", dt.date(2024, 6, 1)), ("o4", "s1", None)],
         "offer_id string, student_id string, offer_date date",
     )
-    got = {r.offer_id: r.sk for r in resolve_version_key(facts, dim, "student_id", "offer_date", "sk").collect()}
-    assert got == {"o1": "v1", "o2": "v3", "o3": "v3", "o4": "v3"}
+    facts = facts.union(spark.createDataFrame([("o5", "s9", dt.date(2025, 1, 5)), ("o6", None, None)], facts.schema))
+    lists = version_lists(dim, "student_id", "sk")
+
+    def keys(versions):
+        return {r.offer_id: r.sk for r in resolve_version_key(facts, versions, "student_id", "offer_date", "sk").collect()}
+
+    assert keys(lists) == {"o1": "v1", "o2": "v3", "o3": "v3", "o4": "v3", "o5": None, "o6": None}
+    # After the second batch, its version was the current one and had no end.
+    assert keys(versions_after(lists, "b2")) == {"o1": "v1", "o2": "v2", "o3": "v2", "o4": "v2", "o5": None, "o6": None}
+    assert set(keys(versions_after(lists, "b0")).values()) == {None}
+
+
+def test_rows_of_a_frequent_key_are_split(spark, scratch):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20000",
+    }
+    dim = spark.range(200).selectExpr(
+        "concat('s', id) AS student_id", "concat('v', id) AS sk", "TIMESTAMP_NTZ '2025-01-01 00:00:00' AS eff_start_ts",
+        "TIMESTAMP_NTZ '9999-12-31 00:00:00' AS eff_end_ts", "true AS is_current",
+    )
+    version_lists(dim, "student_id", "sk").write.parquet(f"{scratch}/lists")
+    facts = spark.range(0, 200_000, 1, 8).selectExpr(
+        "uuid() AS offer_id", "if(id % 3 > 0, 's0', concat('s', id % 200)) AS student_id", "DATE '2025-02-01' AS offer_date"
+    )
+    old = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        found = resolve_version_key(facts, spark.read.parquet(f"{scratch}/lists"), "student_id", "offer_date", "sk")
+        assert all(r.sk == "v" + r.student_id[1:] for r in found.collect())
+        assert "skew=true" in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in old.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
+def test_latest_by_batch_equals_ranking_at_each_batch(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice("abc"), rng.choice([None, 1, 2, 3, 4]), n, f"b{rng.randint(0, 4)}") for n in range(60)]
+    df = spark.createDataFrame(rows, "k string, upd int, n int, since string")
+    spans = latest_by_batch(df, ["k"], ["upd", "n"], "since", "until").collect()
+    for batch in ("b0", "b1", "b2", "b3", "b4"):
+        best = {}
+        for k, upd, n, since in rows:
+            if since <= batch:
+                best[k] = max(best.get(k, (-1, -1)), (upd or 0, n))
+        got = {r.k: (r.upd or 0, r.n) for r in spans if r.since <= batch and (r.until is None or r.until > batch)}
+        assert got == best
 
 
 def test_upsert_marks(spark):

@@ -14,6 +14,7 @@ from campusflow.plans.history import public_history
 from campusflow.plans.pipeline import Pipeline
 from campusflow.sources.files import read_landed_lines
 from campusflow.streaming import ingest_new_files, read_raw
+from campusflow.workspace import Workspace
 
 T = dt.datetime
 
@@ -227,3 +228,28 @@ def test_a_raw_check_builds_no_other_table(spark, data_root):
     p = Pipeline.from_folder(spark, str(data_root / "sf0.001"))
     grades = p.quality_check("dq_cgpa_range")
     assert p._memo == {} and all("/students.parquet" in f for f in grades.inputFiles())
+
+
+def test_runs_on_one_root_replace_tables_and_add_audit_rows(spark, data_root, scratch):
+    source = str(data_root / "sf0.001")
+    for hour in (6, 7):
+        jobs.batch_ingest_landed_files(spark, source, T(2025, 11, 10, hour), root=scratch)
+        jobs.quality_audit_run(spark, source, "b1", T(2025, 11, 10, hour), root=scratch)
+    lasting = Workspace(spark, scratch)
+    offers = lasting.table("raw_offers")
+    assert {r.load_ts for r in offers.select("load_ts").distinct().collect()} == {T(2025, 11, 10, 7)}
+    audits = spark.read.parquet(f"{scratch}/load_audit").groupBy("entity", "file_name").count()
+    assert {r["count"] for r in audits.collect()} == {2}
+    rejects = spark.read.parquet(f"{scratch}/rejects")
+    assert rejects.select("run_id").distinct().count() == 2
+    assert rejects.select("reject_key").distinct().count() == rejects.count()
+    with pytest.raises(LookupError):
+        lasting.table("unknown")
+
+
+def test_a_refresh_reports_tables_that_read_back(spark, data_root, scratch):
+    source = str(data_root / "sf0.001")
+    produced = {r.table_name: r for r in jobs.placement_full_run(spark, source, root=scratch).collect()}
+    for r in produced.values():
+        assert spark.read.parquet(r.location).count() == r.rows
+    assert produced["fact_placement"].rows == produced["clean_offers"].rows == Workspace(spark, scratch).table("fact_placement").count()
