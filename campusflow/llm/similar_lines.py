@@ -1,7 +1,7 @@
 """Keeps one of several nearly equal lines of a corpus.
 
-A line's set has a character shingle for each of its words: SHINGLE characters
-from where the word begins. Its MinHash signature is the SKETCH smallest hashes
+A line's set has the SHINGLE characters from each of its characters on, and a
+shorter line as a whole. Its MinHash signature is the SKETCH smallest hashes
 of the set. Bands are runs of ROWS neighbouring signature values; lines that
 share a band are candidates. Two lines with four fifths of their shingles in
 common miss each other in about one of fifty cases, more alike ones hardly
@@ -26,8 +26,22 @@ SKETCH = 12
 ROWS = 3
 SIMILARITY = 0.8
 
-#: Sorted hashes of a line's shingles: one match for each word, looking ahead from its first character.
-SHINGLES = rf"sort_array(array_distinct(transform(regexp_extract_all(line, '(?s)(?=(\\S.{{0,{SHINGLE - 1}}}))\\S+\\s*', 1), x -> xxhash64(x))))"
+#: More than SKETCH hashes, so that they rarely hold fewer than SKETCH different ones.
+ENOUGH = 4 * SKETCH
+
+
+def shingles(line: str) -> str:
+    """SQL for the hashes of a line's shingles. With four bytes to a character, each one is found at once."""
+    width = 4 * SHINGLE
+    return f"transform(array(encode({line}, 'UTF-32')), b -> transform(sequence(1, greatest(length(b) - {width - 1}, 1), 4), i -> xxhash64(substring(b, i, {width}))))[0]"
+
+
+#: The smallest hashes of a line's set in order. Only if few of the first differ must all be told apart.
+SMALLEST = f"""transform(array(sort_array({shingles("line")})), h -> transform(array(array_distinct(slice(h, 1, {ENOUGH}))),
+    s -> slice(if(size(s) < {SKETCH} AND size(h) > {ENOUGH}, array_distinct(h), s), 1, {SKETCH}))[0])[0]"""
+#: Sizes of two lines' sets and of what they have in common.
+COMPARED = f"""transform(array(struct(array_distinct({shingles("line")}) AS a, array_distinct({shingles("other_line")}) AS b)),
+    s -> struct(size(array_intersect(s.a, s.b)) AS common, size(s.a) AS size, size(s.b) AS other_size))[0]"""
 
 
 def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -46,7 +60,7 @@ def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", simi
     lines = lines_of(docs, key, text)
     # The sketch is a lambda's argument: as a column, it would be computed again for each band.
     of_sketch = f"transform(sequence(1, greatest(size(sketch) - {ROWS - 1}, 1)), i -> xxhash64(slice(sketch, i, {ROWS})))"
-    bands = f"transform(array(slice({SHINGLES}, 1, {SKETCH})), sketch -> {of_sketch})[0]"
+    bands = f"transform(array({SMALLEST}), sketch -> {of_sketch})[0]"
     banded = lines.select(F.xxhash64("line").alias("id"), F.expr(bands).alias("bands"))
     names = [f"band{i}" for i in range(SKETCH - ROWS + 1)]
     kinds = banded.select("id", *(F.get("bands", F.lit(i)).alias(n) for i, n in enumerate(names))).groupBy("id").agg(*(F.min(n).alias(n) for n in names))
@@ -57,10 +71,11 @@ def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", simi
     places = ws.write(lines.select("doc", "line_no", F.xxhash64("line").alias("id")), "places")
     wanted = candidates.select("id").union(candidates.select("other")).distinct()
     one_place = places.where("doc IS NOT NULL").join(wanted, "id").groupBy("id").agg(F.min(F.struct("doc", "line_no")).alias("at")).select("id", "at.*")
-    sets = ws.write(lines.join(one_place, ["doc", "line_no"]).select("id", F.expr(SHINGLES).alias("shingles")).dropDuplicates(["id"]), "sets")
-    both = candidates.join(sets, "id").join(sets.select(F.col("id").alias("other"), F.col("shingles").alias("other_shingles")), "other")
-    common = both.withColumn("common", F.size(F.array_intersect("shingles", "other_shingles")))
-    links = common.where(F.col("common") >= similarity * (F.size("shingles") + F.size("other_shingles") - F.col("common"))).select("id", "other")
+    texts = ws.write(lines.withColumn("id", F.xxhash64("line")).join(one_place, ["doc", "line_no", "id"]).select("id", "line").dropDuplicates(["id"]), "texts")
+    both = candidates.join(texts, "id").join(texts.select(F.col("id").alias("other"), F.col("line").alias("other_line")), "other")
+    # Written first, as a condition on the sizes would have the sets built once more.
+    compared = ws.write(both.select("id", "other", F.expr(COMPARED).alias("sets")).select("id", "other", "sets.*"), "compared")
+    links = compared.where(F.col("common") >= similarity * (F.col("size") + F.col("other_size") - F.col("common"))).select("id", "other")
 
     groups = connected_components(links, ws, "line_groups").withColumnRenamed("node", "id")
     first_places = places.where("doc IS NOT NULL").groupBy("id").agg(F.min(F.struct("doc", "line_no")).alias("at"))

@@ -86,6 +86,12 @@ def test_similar_lines_keep_the_first(spark):
     assert {r.doc_id: r.text for r in left.collect()} == {1: rows[1][1], 2: "short", 3: "something else entirely\n", 4: None, 5: "", None: line}
 
 
+def test_lines_that_only_begin_alike_are_kept(spark):
+    lines = ["https://example.org/a/first-page", "https://example.org/b/other", "今天天气很好我们去公园散步", "今天天气很好我们在家里看书学习", "Andththwhwh.", "Andththwhes.", "ab", "ac"]
+    found = repeated_lines(frame(spark, [(1, "\n".join(lines), 0, ""), (2, "ab", 0, "")])).collect()
+    assert {r.doc_id: r.removed_lines for r in found} == {1: [], 2: [0]}
+
+
 def test_components_of_paths_stars_and_rings(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(200, 201), (201, 202), (202, 200), (7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), Workspace(spark)).collect()
