@@ -9,8 +9,10 @@ ever. Candidates are then compared by the exact Jaccard similarity of their
 shingle sets, and union-find over the links gives the groups.
 
 Equal lines count once until the end, so a line that a third of all documents
-have costs no more than any other. In a band, lines are compared with its first
-one only. Everything is SQL functions; there is no Python on the executors.
+have costs no more than any other. In a band, all lines are first compared with
+one of them, its head. Those that end up in another group than the head are then
+compared with all others of the band, except where their distances from the head
+rule a link out: Jaccard distances obey the triangle inequality. Everything is SQL functions; there is no Python on the executors.
 """
 
 from __future__ import annotations
@@ -61,21 +63,38 @@ def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", simi
     # The sketch is a lambda's argument: as a column, it would be computed again for each band.
     of_sketch = f"transform(sequence(1, greatest(size(sketch) - {ROWS - 1}, 1)), i -> xxhash64(slice(sketch, i, {ROWS})))"
     bands = f"transform(array({SMALLEST}), sketch -> {of_sketch})[0]"
-    banded = lines.select(F.xxhash64("line").alias("id"), F.expr(bands).alias("bands"))
+    banded = lines.where("doc IS NOT NULL").select(F.xxhash64("line").alias("id"), F.expr(bands).alias("bands"))
     names = [f"band{i}" for i in range(SKETCH - ROWS + 1)]
     kinds = banded.select("id", *(F.get("bands", F.lit(i)).alias(n) for i, n in enumerate(names))).groupBy("id").agg(*(F.min(n).alias(n) for n in names))
-    members = kinds.select("id", F.explode(F.array(*names)).alias("band")).where("band IS NOT NULL")
-    candidates = members.withColumn("other", F.min("id").over(Window.partitionBy("band"))).where("id != other").select("id", "other").distinct()
-    candidates = ws.write(candidates, "candidates")
+    members = kinds.select("id", F.explode(F.array(*names)).alias("band")).where("band IS NOT NULL").distinct()
+    of_band = Window.partitionBy("band")
+    members = ws.write(members.select("band", "id", F.min("id").over(of_band).alias("head"), F.max("id").over(of_band).alias("last")).where("head != last").drop("last"), "members")
 
     places = ws.write(lines.select("doc", "line_no", F.xxhash64("line").alias("id")), "places")
-    wanted = candidates.select("id").union(candidates.select("other")).distinct()
+    wanted = members.select("id").distinct()
     one_place = places.where("doc IS NOT NULL").join(wanted, "id").groupBy("id").agg(F.min(F.struct("doc", "line_no")).alias("at")).select("id", "at.*")
     texts = ws.write(lines.withColumn("id", F.xxhash64("line")).join(one_place, ["doc", "line_no", "id"]).select("id", "line").dropDuplicates(["id"]), "texts")
-    both = candidates.join(texts, "id").join(texts.select(F.col("id").alias("other"), F.col("line").alias("other_line")), "other")
-    # Written first, as a condition on the sizes would have the sets built once more.
-    compared = ws.write(both.select("id", "other", F.expr(COMPARED).alias("sets")).select("id", "other", "sets.*"), "compared")
-    links = compared.where(F.col("common") >= similarity * (F.col("size") + F.col("other_size") - F.col("common"))).select("id", "other")
+
+    def compared(pairs: DataFrame, name: str) -> DataFrame:
+        """`id`, `other` and `distance`, 1 less the similarity, of each pair."""
+        both = pairs.join(texts, "id").join(texts.select(F.col("id").alias("other"), F.col("line").alias("other_line")), "other")
+        # Written first, as a condition on the sizes would have the sets built once more.
+        sizes = ws.write(both.select("id", "other", F.expr(COMPARED).alias("sets")).select("id", "other", "sets.*"), name)
+        every = F.col("size") + F.col("other_size") - F.col("common")
+        return sizes.select("id", "other", (1 - F.col("common") / every).alias("distance"), (F.col("common") >= similarity * every).alias("similar"))
+
+    to_heads = compared(members.where("id != head").select("id", F.col("head").alias("other")).distinct(), "to_heads")
+    links = to_heads.where("similar").select("id", "other")
+    near = connected_components(links, ws, "head_groups")
+    placed = members.join(to_heads.select("id", F.col("other").alias("head"), "distance"), ["id", "head"], "left").join(near.withColumnRenamed("node", "id"), "id", "left")
+    placed = placed.join(near.select(F.col("node").alias("head"), F.col("component").alias("head_group")), "head", "left")
+    placed = placed.select("band", "id", F.coalesce("distance", F.lit(0.0)).alias("distance"), F.coalesce("component", "id").alias("group"), (F.coalesce("component", "id") != F.coalesce("head_group", "head")).alias("apart"))
+    placed = ws.write(placed, "placed")
+    others = placed.select("band", *(F.col(n).alias(f"other_{n}") for n in ("id", "distance", "group", "apart")))
+    # A little more than the distance of linked lines, as the differences are rounded.
+    possible = (F.abs(F.col("distance") - F.col("other_distance")) <= 1 - similarity + 1e-9) & F.expr("group != other_group AND (NOT other_apart OR id < other_id)")
+    rest = placed.where("apart").join(others, "band").where(possible).select("id", F.col("other_id").alias("other")).distinct()
+    links = links.union(compared(rest, "to_others").where("similar").select("id", "other"))
 
     groups = connected_components(links, ws, "line_groups").withColumnRenamed("node", "id")
     first_places = places.where("doc IS NOT NULL").groupBy("id").agg(F.min(F.struct("doc", "line_no")).alias("at"))

@@ -1,11 +1,13 @@
+import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from campusflow.llm.components import connected_components
 from campusflow.llm.repeated_bytes import remove_repeated_bytes
 from campusflow.llm.shared_passages import remove_shared_passages
-from campusflow.llm.similar_lines import repeated_lines, without_repeated_lines
+from campusflow.llm.similar_lines import repeated_lines, similar_lines, without_repeated_lines
 from campusflow.llm.similar_sets import similar_groups
 from campusflow.workspace import Workspace
 
@@ -92,6 +94,18 @@ def test_lines_that_only_begin_alike_are_kept(spark):
     assert {r.doc_id: r.removed_lines for r in found} == {1: [], 2: [0]}
 
 
+def test_twins_among_many_half_similar_lines_are_found(spark):
+    pick = random.Random(2)
+    letters = lambda n: "".join(pick.choices("abcdefghij klmnop", k=n))
+    base, rows = letters(300), []
+    for i in range(60):
+        at = pick.randrange(270)
+        line = base[:at] + letters(20) + base[at + 20 :]
+        rows.append((i, f"{line}\n{line}!", 0, ""))
+    classes = similar_lines(frame(spark, rows)).groupBy("doc").agg(F.count_distinct("line_class").alias("n")).collect()
+    assert [r.doc for r in classes if r.n > 1] == []
+
+
 def test_components_of_paths_stars_and_rings(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(200, 201), (201, 202), (202, 200), (7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), Workspace(spark)).collect()
