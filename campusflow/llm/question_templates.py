@@ -3,9 +3,9 @@
 Texts are reduced to templates: numbers, names and units become placeholders of
 their type, and a run of one type becomes one. Windows of template words are
 hash-joined between benchmark and documents. Windows that keep their distance
-line up to one passage, and the passage counts if its slots are consistent:
-wherever the item has one value, the document must have one value too, and the
-other way round.
+line up to one passage, and the passage counts if its names are consistent:
+wherever the item has one name, the document must have one name too, and the
+other way round. Numbers and units are free, as small ones often coincide.
 
 Only windows that may be in the benchmark leave the scan of the documents. A
 bit field of fixed size tells which; a large benchmark lets more windows pass,
@@ -42,6 +42,8 @@ WORD_BYTE = (_byte >= 128) | (_byte >= 48) & (_byte <= 57) | ((_byte | 32) >= 97
 SENTENCE_END = np.zeros(256, bool)
 SENTENCE_END[list(b".?!:\n")] = True
 NUMBER, NAME, UNIT = (np.uint64(0x5D1F00D5 * k) for k in (1, 2, 3))
+#: The lowest bit of a slot's value tells names from numbers and units; the next one is always set.
+IS_NAME, IS_SLOT = np.uint64(1), np.uint64(2)
 
 
 def _units() -> np.ndarray:
@@ -71,7 +73,7 @@ def template(chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     begins = np.flatnonzero(run_start)
     place = np.arange(len(row)) - begins[np.cumsum(run_start) - 1]
     values = np.add.reduceat(hashes * (place.astype(np.uint64) * np.uint64(2) + np.uint64(1)), begins)
-    return row[begins], np.where(kind > 0, kind, hashes)[begins], np.where(kind[begins] > 0, mix(values) | np.uint64(1), np.uint64(0))
+    return row[begins], np.where(kind > 0, kind, hashes)[begins], np.where(kind[begins] > 0, (mix(values) | IS_SLOT) & ~IS_NAME | (kind[begins] == NAME), np.uint64(0))
 
 
 def template_windows(texts: DataFrame, key: str, text: str, window: int = WINDOW, wanted: np.ndarray | None = None) -> DataFrame:
@@ -124,8 +126,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     passages = found.withColumn("slots", slots).groupBy(key, item, (F.col("place") - F.col("item_place")).alias("shift")).agg(
         F.count_distinct("item_place").alias("n_windows"), F.max("item_windows").alias("of"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
     )
-    different = lambda name: F.size(F.array_distinct(F.col(f"slots.{name}")))
-    consistent = (different("item_values") == F.size("slots")) & (different("values") == F.size("slots"))
+    names = F.filter("slots", lambda s: s["item_values"].bitwiseAND(F.lit(int(IS_NAME))) == 1)
+    different = lambda side: F.size(F.array_distinct(F.transform(names, lambda s: s[side])))
+    consistent = (different("item_values") == F.size(names)) & (different("values") == F.size(names))
     passages = passages.where(consistent & (F.col("n_windows") >= F.least(F.ceil(share * F.col("of")), F.lit(enough))))
     changed = F.size(F.filter("slots", lambda s: s["item_values"] != s["values"]))
     best = passages.groupBy(key, item).agg(F.max(F.struct("n_windows", (-changed).alias("unchanged"))).alias("best"))

@@ -107,3 +107,12 @@ def test_questions_with_other_values_are_found_if_consistent(spark):
     rows = [(1, f"Before. {item} After."), (2, other), (3, other.replace("does Carol", "does Erik")), (4, None), (5, ""), (None, item), (6, "So Alice has 12 apples.")]
     found = benchmark_matches(frame(spark, [(*r, 0, "") for r in rows]), benchmark).collect()
     assert {(r.doc_id, r.item_id, r.n_changed > 0) for r in found} == {(1, 1, False), (2, 1, True)}
+
+
+def test_benchmark_items_are_found_when_numbers_coincide_or_part(spark):
+    # Questions made up for the test.
+    letters = "James writes a {}-page letter to {} different friends twice a week. How many pages does he write a year?"
+    pens = "There are {} red pens and {} blue pens in the old wooden box on the desk of the teacher. How many pens are there?"
+    benchmark = spark.createDataFrame([(1, letters.format(3, 2)), (2, pens.format(4, 4))], "item_id long, text string")
+    found = benchmark_matches(frame(spark, [(1, letters.format(4, 4), 0, ""), (2, pens.format(6, 5), 0, "")]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2)}
