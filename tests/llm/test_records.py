@@ -109,6 +109,16 @@ def test_questions_with_other_values_are_found_if_consistent(spark):
     assert {(r.doc_id, r.item_id, r.n_changed > 0) for r in found} == {(1, 1, False), (2, 1, True)}
 
 
+def test_benchmark_items_are_found_with_other_names_at_the_beginning(spark):
+    # Questions made up for the test.
+    short = "Tom has 5 apples. Tom buys 3 more. How many apples does he have?"
+    long = "Tom has 5 apples in a bag. Jerry takes 2 of them home. Tom buys 3 more at the shop. How many apples does Tom have now?"
+    benchmark = spark.createDataFrame([(1, short), (2, long)], "item_id long, text string")
+    rows = [(1, short.replace("Tom", "Anna")), (2, long.replace("Tom", "Anna").replace("Jerry", "Maria"))]
+    found = benchmark_matches(frame(spark, [(*r, 0, "") for r in rows]), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2)}
+
+
 def test_benchmark_items_are_found_when_numbers_coincide_or_part(spark):
     # Questions made up for the test.
     letters = "James writes a {}-page letter to {} different friends twice a week. How many pages does he write a year?"
