@@ -27,6 +27,8 @@ LABELLED = 8000
 CUTS = 24
 #: A rule must be right about at least this share of the texts it rejects.
 PRECISION = 0.9
+#: Over 30 % of the words lie in repeated windows.
+REPETITIVE = "100 * n_repeat_words > 30 * n_words"
 
 
 @dataclass(frozen=True)
@@ -134,6 +136,6 @@ def judge(docs: DataFrame, rules: list[Rule], text: str = "text", keep_text: boo
     windows, fails at once; others are kept unless a rule (`rule`: its number)
     rejects them. Null and empty texts have no words and fail.
     """
-    failed = F.expr("n_words < 20 OR 100 * n_repeat_words > 30 * n_words")
+    failed = F.expr(f"n_words < 20 OR {REPETITIVE}")
     judged = with_text_stats(docs.drop("base_failed", "rule", "kept"), text, keep_text)
     return judged.withColumn("base_failed", failed).withColumn("rule", verdict(rules)).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())

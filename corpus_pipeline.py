@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.llm.quality_rules import fit_rules, judge
+from campusflow.llm.quality_rules import REPETITIVE, fit_rules, judge
 from campusflow.llm.question_templates import without_benchmark
 from campusflow.llm.similar_lines import without_repeated_lines
 from campusflow.llm.similar_sets import similar_groups
@@ -20,9 +20,9 @@ from campusflow.workspace import Workspace
 
 
 def reject_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that a rule learned from `labels` rejects; short ones may stay."""
+    """Drops documents that repeat themselves or that a rule learned from `labels` rejects; short ones may stay."""
     rules = fit_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return judge(docs, rules).where("rule IS NULL").select(*docs.columns)
+    return judge(docs, rules).where(f"rule IS NULL AND NOT ({REPETITIVE})").select(*docs.columns)
 
 
 def drop_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

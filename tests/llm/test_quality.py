@@ -4,6 +4,7 @@ from collections import Counter
 from campusflow.llm.line_labels import fit_line_model, score_documents
 from campusflow.llm.quality_rules import fit_rules, judge
 from campusflow.llm.text_stats import with_text_stats
+from corpus_pipeline import reject_by_rules
 
 from .texts import SCHEMA, corpus, frame, words
 
@@ -47,6 +48,12 @@ def test_no_labels_give_no_rules_and_even_scores(spark):
     assert all(0 <= r.score <= 1 for r in score_documents(docs, fit_line_model(docs, none)).collect())
 
 
+def test_repetitive_documents_go_without_labels(spark, scratch):
+    spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    rows = [(1, "the same eight words again and again here " * 9, 0, ""), (2, "short", 0, ""), (3, " ".join(f"w{k}" for k in range(50)), 0, ""), (4, None, 0, "")]
+    assert {r.doc_id for r in reject_by_rules(spark, frame(spark, rows), scratch).collect()} == {2, 3, 4}
+
+
 def test_line_model_tells_unseen_documents_apart(spark):
     docs, labels = labelled(spark)
     found = score_documents(docs, fit_line_model(docs, labels)).collect()
