@@ -5,15 +5,15 @@ never be merged, so the text may be cut between the two: the fragments on both
 sides are encoded independently and their ids concatenated. The cuts are only
 taken where the tokenizer's own first split (words with a leading space,
 contractions, runs of white space) can't see across them either. Texts share
-most of their fragments, so each distinct fragment is encoded once per task
-while it stays in a bounded table.
+most of their fragments, so a task remembers the ids of those it has seen, within
+a bound on bytes, and forgets them when it ends: Python workers live on.
 """
 
 from __future__ import annotations
 
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -25,8 +25,9 @@ from campusflow.llm.words import SPACE, Chunk, chunks, distinct, runs
 
 #: How a byte-level tokenizer first splits a text; merges don't cross these parts.
 FIRST_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Fragments that a task remembers at most.
-REMEMBERED = 500_000
+#: Bytes of fragments and ids that a task remembers at most, with what Python needs for each pair.
+REMEMBERED = 64_000_000
+PAIR_BYTES = 160
 
 
 @lru_cache(1)
@@ -47,16 +48,12 @@ class FragmentCoder:
 
     def __init__(self, definition: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
         made = json.loads(definition)
         first = made["pre_tokenizer"] or {}
         if made["normalizer"] or first.get("type") != "ByteLevel" or first["add_prefix_space"] or not first["use_regex"]:
             raise ValueError("only byte-level tokenizers without normalizer and prefix space can be split here")
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.definition = definition
         alphabet = byte_alphabet()
         added = {t["id"]: t["content"].encode() for t in made["added_tokens"]}
         ranks = {bytes(alphabet[c] for c in token): i for token, i in made["model"]["vocab"].items() if i not in added}
@@ -77,7 +74,22 @@ class FragmentCoder:
         new_word = ~SPACE[:, None] & SPACE[None, :]
         #: For two neighbouring bytes, the first times 256 plus the second: may they be parted?
         self.parted = (~inside & (new_word | letter[:, None] & letter[None, :])).ravel()
+        self.forget()
+
+    @cached_property
+    def tokenizer(self):
+        """The whole tokenizer; only fragments with the text of an added token need it."""
+        from tokenizers import Tokenizer
+
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        made = Tokenizer.from_str(self.definition)
+        made.no_truncation()
+        made.no_padding()
+        return made
+
+    def forget(self) -> None:
         self.known: dict[bytes, bytes] = {}
+        self.room = REMEMBERED
 
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """Places where a new fragment begins, in ascending order, without 0."""
@@ -96,7 +108,11 @@ class FragmentCoder:
                 found = self.tokenizer.encode(fragment.decode(), add_special_tokens=False).ids
             else:
                 found = self.ranked.encode_ordinary(fragment.decode())
-            ids = self.known[fragment] = np.array(found, "<u4").tobytes()
+            ids = np.array(found, "<u4").tobytes()
+            self.room -= len(fragment) + len(ids) + PAIR_BYTES
+            if self.room < 0:
+                self.forget()
+            self.known[fragment] = ids
         return ids
 
     def encode(self, chunk: Chunk) -> list[bytes]:
@@ -105,8 +121,6 @@ class FragmentCoder:
         if len(marks) < 2:
             return [b""] * chunk.size
         _, sample, which = np.unique(chunk.spans_hash(marks[:-1], marks[1:]), return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
-            self.known = {}
         held = chunk.data.tobytes()
         found = [self.fragment_ids(held[a:b]) for a, b in zip(marks[sample].tolist(), marks[sample + 1].tolist())]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
@@ -146,10 +160,13 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", keep_text:
 
     def run(batches):
         coder = coder_of(definition)
-        for rows, chunk in chunks(batches, text):
-            ids = coder.encode(chunk)
-            made = {"n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()), "token_ids": pa.array(ids, pa.binary())}
-            yield pa.RecordBatch.from_arrays([made[n] if n in made else rows.column(n) for n in schema.names], names=schema.names)
+        try:
+            for rows, chunk in chunks(batches, text):
+                ids = coder.encode(chunk)
+                made = {"n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()), "token_ids": pa.array(ids, pa.binary())}
+                yield pa.RecordBatch.from_arrays([made[n] if n in made else rows.column(n) for n in schema.names], names=schema.names)
+        finally:
+            coder.forget()
 
     return kept.mapInArrow(run, schema)
 

@@ -15,7 +15,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2_000_000
+CHUNK_BYTES = 500_000
 
 SPACE = np.zeros(256, bool)
 SPACE[[32, *range(9, 14)]] = True
