@@ -1,7 +1,8 @@
 """Prepares a folder's `documents` for training, one written stage after another.
 
 Each stage takes what the one before it kept. All but the last return documents
-with their columns as they came; the last returns token ids.
+with their columns as they came, whatever they are named; the last replaces the
+text by `n_tokens`, `token_ids` and `intact`.
 """
 
 from __future__ import annotations
@@ -19,10 +20,17 @@ from campusflow.llm.token_ids import decode, encode
 from campusflow.workspace import Workspace
 
 
+def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with numbers for column names, which clash with none that an operator adds, and the name of the text."""
+    names = [f"column{i}" for i in range(len(docs.columns))]
+    return docs.toDF(*names), names[docs.columns.index("text")]
+
+
 def reject_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that repeat themselves or that a rule learned from `labels` rejects; short ones may stay."""
     rules = fit_rules(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return judge(docs, rules).where(f"rule IS NULL AND NOT ({REPETITIVE})").select(*docs.columns)
+    plain, text = _numbered(docs)
+    return judge(plain, rules, text).where(f"rule IS NULL AND NOT ({REPETITIVE})").select(*plain.columns).toDF(*docs.columns)
 
 
 def drop_similar_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,10 +53,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces texts by token ids; `intact` says that they decode to the same text."""
     tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    encoded = encode(docs.withColumn("_digest", digest), tokenizer_file).withColumn("_ids", F.col("token_ids"))
-    decoded = decode(encoded, tokenizer_file).withColumn("intact", F.sha2("text", 256) == F.col("_digest"))
-    return decoded.withColumnRenamed("_ids", "token_ids").drop("_digest", "text")
+    plain, text = _numbered(docs)
+    digest = F.sha2(F.coalesce(text, F.lit("")), 256)
+    encoded = encode(plain.withColumn("digest", digest), tokenizer_file, text).withColumn("ids", F.col("token_ids"))
+    decoded = decode(encoded, tokenizer_file, text).withColumn("intact", F.sha2(text, 256) == F.col("digest"))
+    own = [(c, name) for c, name in zip(plain.columns, docs.columns) if name not in ("text", "n_tokens", "token_ids", "intact")]
+    return decoded.select(*(F.col(c).alias(name) for c, name in own), "n_tokens", F.col("ids").alias("token_ids"), "intact")
 
 
 STAGES = [
