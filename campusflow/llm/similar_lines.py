@@ -10,9 +10,12 @@ shingle sets, and union-find over the links gives the groups.
 
 Equal lines count once until the end, so a line that a third of all documents
 have costs no more than any other. In a band, all lines are first compared with
-one of them, its head. Those that end up in another group than the head are then
-compared with all others of the band, except where their distances from the head
-rule a link out: Jaccard distances obey the triangle inequality. Everything is SQL functions; there is no Python on the executors.
+its most frequent one, the head. Those that end up in another group than the head
+are then compared with all others of the band, except where their distances from the
+head or the sizes of their sets rule a link out: Jaccard distances obey the triangle
+inequality. For this, a band's lines are dealt to small packs. Two packs meet in
+one row, which builds each line's hashes once for all of its pairs. Everything is SQL
+functions; there is no Python on the executors.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ SIMILARITY = 0.8
 
 #: More than SKETCH hashes, so that they rarely hold fewer than SKETCH different ones.
 ENOUGH = 4 * SKETCH
+#: Lines of a band that are packed together, on average.
+PACK = 32
 
 
 def shingles(line: str) -> str:
@@ -38,12 +43,17 @@ def shingles(line: str) -> str:
     return f"transform(array(encode({line}, 'UTF-32')), b -> transform(sequence(1, greatest(length(b) - {width - 1}, 1), 4), i -> xxhash64(substring(b, i, {width}))))[0]"
 
 
-#: The smallest hashes of a line's set in order. Only if few of the first differ must all be told apart.
-SMALLEST = f"""transform(array(sort_array({shingles("line")})), h -> transform(array(array_distinct(slice(h, 1, {ENOUGH}))),
-    s -> slice(if(size(s) < {SKETCH} AND size(h) > {ENOUGH}, array_distinct(h), s), 1, {SKETCH}))[0])[0]"""
-#: Sizes of two lines' sets and of what they have in common.
-COMPARED = f"""transform(array(struct(array_distinct({shingles("line")}) AS a, array_distinct({shingles("other_line")}) AS b)),
-    s -> struct(size(array_intersect(s.a, s.b)) AS common, size(s.a) AS size, size(s.b) AS other_size))[0]"""
+def with_bands(lines: DataFrame) -> DataFrame:
+    """`id`, the hash of the line, and `band0`, `band1`, ... of each line; null beyond the end of a short signature.
+
+    Each step is a column of its own: within a lambda, Spark would sort boxed numbers.
+    """
+    hashed = lines.select(F.xxhash64("line").alias("id"), F.expr(shingles("line")).alias("hashes"))
+    ordered = hashed.select("id", F.sort_array("hashes").alias("hashes"))
+    # Only if few of the first hashes differ must all be told apart.
+    few = ordered.select("id", "hashes", F.array_distinct(F.slice("hashes", 1, ENOUGH)).alias("few"))
+    sketched = few.select("id", F.expr(f"slice(if(size(few) < {SKETCH} AND size(hashes) > {ENOUGH}, array_distinct(hashes), few), 1, {SKETCH})").alias("sketch"))
+    return sketched.select("id", *(F.expr(f"if({i} = 0 OR size(sketch) >= {i + ROWS}, xxhash64(slice(sketch, {i + 1}, {ROWS})), NULL)").alias(f"band{i}") for i in range(SKETCH - ROWS + 1)))
 
 
 def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -52,6 +62,33 @@ def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S"))
 
 
+def _links_beside_heads(placed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """`id` and `other` of similar lines in one band but, so far, in different groups."""
+    divided = placed.where("`group` != head_group").select("band").distinct()
+    crowd = placed.join(divided, "band", "left_semi").join(texts, "id")
+    dealt = crowd.withColumn("pack", F.expr(f"pmod(xxhash64(id), (lines + {PACK - 1}) div {PACK})"))
+    packs = dealt.groupBy("band", "pack").agg(F.collect_list(F.struct("id", "distance", "group", "bands", "size", "line")).alias("lines"))
+    pairs = packs.join(packs.select("band", F.col("pack").alias("other_pack"), F.col("lines").alias("other_lines")), "band").where("pack <= other_pack")
+
+    # A pair counts in one of its bands only. Linked lines' distances from the head differ
+    # by a little more than 1 - similarity at most, as they are rounded.
+    possible = f"""x.group != y.group AND (pack != other_pack OR x.id < y.id) AND abs(x.distance - y.distance) <= {1 - similarity + 1e-9}D
+        AND least(x.size, y.size) >= {similarity - 1e-9}D * greatest(x.size, y.size) AND array_min(array_intersect(x.bands, y.bands)) = band"""
+
+    def hashed(lines: str, line: str, others: str, other: str) -> str:
+        """The lines that may have a partner, with their shingles' hashes."""
+        kept = f"filter({lines}, {line} -> exists({others}, {other} -> {possible}))"
+        return f"transform({kept}, x -> struct(x.id, x.distance, x.group, x.bands, x.size, {shingles('x.line')} AS hashes))"
+
+    sides = f"struct({hashed('lines', 'x', 'other_lines', 'y')} AS a, {hashed('other_lines', 'y', 'lines', 'x')} AS b)"
+    pair = "struct(x.id AS id, y.id AS other, x.size + y.size AS sizes, x.hashes AS a, y.hashes AS b)"
+    chosen = f"flatten(transform(s.a, x -> transform(filter(s.b, y -> {possible}), y -> {pair})))"
+    met = pairs.select(F.explode(F.expr(f"transform(array({sides}), s -> {chosen})[0]")).alias("pair")).select("pair.*")
+    # common >= similarity * (all of both), with `common` written once so that it is computed once.
+    enough = F.size(F.array_intersect("a", "b")) * (1 + similarity) >= F.col("sizes") * similarity - 1e-9
+    return met.where(enough).select("id", "other")
+
+
 def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, workspace: Workspace | None = None) -> DataFrame:
     """`doc`, `line_no`, `line_class` and `kept` of every line that has a visible character.
 
@@ -60,41 +97,31 @@ def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", simi
     """
     ws = workspace or Workspace(docs.sparkSession)
     lines = lines_of(docs, key, text)
-    # The sketch is a lambda's argument: as a column, it would be computed again for each band.
-    of_sketch = f"transform(sequence(1, greatest(size(sketch) - {ROWS - 1}, 1)), i -> xxhash64(slice(sketch, i, {ROWS})))"
-    bands = f"transform(array({SMALLEST}), sketch -> {of_sketch})[0]"
-    banded = lines.where("doc IS NOT NULL").select(F.xxhash64("line").alias("id"), F.expr(bands).alias("bands"))
-    names = [f"band{i}" for i in range(SKETCH - ROWS + 1)]
-    kinds = banded.select("id", *(F.get("bands", F.lit(i)).alias(n) for i, n in enumerate(names))).groupBy("id").agg(*(F.min(n).alias(n) for n in names))
-    members = kinds.select("id", F.explode(F.array(*names)).alias("band")).where("band IS NOT NULL").distinct()
+    banded = with_bands(lines.where("doc IS NOT NULL"))
+    names = banded.columns[1:]
+    kinds = banded.groupBy("id").agg(F.count("*").alias("n"), *(F.min(n).alias(n) for n in names))
+    members = kinds.select("id", "n", F.array_distinct(F.array_compact(F.array(*names))).alias("bands")).select("*", F.explode("bands").alias("band"))
     of_band = Window.partitionBy("band")
-    members = ws.write(members.select("band", "id", F.min("id").over(of_band).alias("head"), F.max("id").over(of_band).alias("last")).where("head != last").drop("last"), "members")
+    members = members.select("band", "id", "bands", F.max(F.struct("n", "id")).over(of_band)["id"].alias("head"), F.count("*").over(of_band).alias("lines"))
+    members = ws.write(members.where("lines > 1"), "members")
 
     places = ws.write(lines.select("doc", "line_no", F.xxhash64("line").alias("id")), "places")
     wanted = members.select("id").distinct()
     one_place = places.where("doc IS NOT NULL").join(wanted, "id").groupBy("id").agg(F.min(F.struct("doc", "line_no")).alias("at")).select("id", "at.*")
-    texts = ws.write(lines.withColumn("id", F.xxhash64("line")).join(one_place, ["doc", "line_no", "id"]).select("id", "line").dropDuplicates(["id"]), "texts")
-
-    def compared(pairs: DataFrame, name: str) -> DataFrame:
-        """`id`, `other` and `distance`, 1 less the similarity, of each pair."""
-        both = pairs.join(texts, "id").join(texts.select(F.col("id").alias("other"), F.col("line").alias("other_line")), "other")
-        # Written first, as a condition on the sizes would have the sets built once more.
-        sizes = ws.write(both.select("id", "other", F.expr(COMPARED).alias("sets")).select("id", "other", "sets.*"), name)
-        every = F.col("size") + F.col("other_size") - F.col("common")
-        return sizes.select("id", "other", (1 - F.col("common") / every).alias("distance"), (F.col("common") >= similarity * every).alias("similar"))
-
-    to_heads = compared(members.where("id != head").select("id", F.col("head").alias("other")).distinct(), "to_heads")
-    links = to_heads.where("similar").select("id", "other")
+    texts = ws.write(lines.withColumn("id", F.xxhash64("line")).join(one_place, ["doc", "line_no", "id"]).select("id", "line").dropDuplicates(["id"]).withColumn("size", F.size(F.array_distinct(F.expr(shingles("line"))))), "texts")
+
+    heads = members.where("id != head").select("id", F.col("head").alias("other")).distinct()
+    both = heads.join(texts, "id").join(texts.select(F.col("id").alias("other"), F.col("line").alias("other_line"), F.col("size").alias("other_size")), "other")
+    sizes = both.select("id", "other", "size", "other_size", F.size(F.array_intersect(F.expr(shingles("line")), F.expr(shingles("other_line")))).alias("common"))
+    every = F.col("size") + F.col("other_size") - F.col("common")
+    to_heads = ws.write(sizes.select("id", F.col("other").alias("head"), (1 - F.col("common") / every).alias("distance"), (F.col("common") >= similarity * every).alias("similar")), "to_heads")
+
+    links = to_heads.where("similar").select("id", F.col("head").alias("other"))
     near = connected_components(links, ws, "head_groups")
-    placed = members.join(to_heads.select("id", F.col("other").alias("head"), "distance"), ["id", "head"], "left").join(near.withColumnRenamed("node", "id"), "id", "left")
+    placed = members.join(to_heads.drop("similar"), ["id", "head"], "left").join(near.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.join(near.select(F.col("node").alias("head"), F.col("component").alias("head_group")), "head", "left")
-    placed = placed.select("band", "id", F.coalesce("distance", F.lit(0.0)).alias("distance"), F.coalesce("component", "id").alias("group"), (F.coalesce("component", "id") != F.coalesce("head_group", "head")).alias("apart"))
-    placed = ws.write(placed, "placed")
-    others = placed.select("band", *(F.col(n).alias(f"other_{n}") for n in ("id", "distance", "group", "apart")))
-    # A little more than the distance of linked lines, as the differences are rounded.
-    possible = (F.abs(F.col("distance") - F.col("other_distance")) <= 1 - similarity + 1e-9) & F.expr("group != other_group AND (NOT other_apart OR id < other_id)")
-    rest = placed.where("apart").join(others, "band").where(possible).select("id", F.col("other_id").alias("other")).distinct()
-    links = links.union(compared(rest, "to_others").where("similar").select("id", "other"))
+    placed = ws.write(placed.select("band", "id", "bands", "lines", F.coalesce("distance", F.lit(0.0)).alias("distance"), F.coalesce("component", "id").alias("group"), F.coalesce("head_group", "head").alias("head_group")), "placed")
+    links = links.union(_links_beside_heads(placed, texts, similarity))
 
     groups = connected_components(links, ws, "line_groups").withColumnRenamed("node", "id")
     first_places = places.where("doc IS NOT NULL").groupBy("id").agg(F.min(F.struct("doc", "line_no")).alias("at"))
