@@ -65,7 +65,8 @@ def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
 def _links_beside_heads(placed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """`id` and `other` of similar lines in one band but, so far, in different groups."""
     divided = placed.where("`group` != head_group").select("band").distinct()
-    crowd = placed.join(divided, "band", "left_semi").join(texts, "id")
+    bands = placed.groupBy("id").agg(F.collect_list("band").alias("bands"))
+    crowd = placed.join(divided, "band", "left_semi").join(bands, "id").join(texts, "id")
     dealt = crowd.withColumn("pack", F.expr(f"pmod(xxhash64(id), (lines + {PACK - 1}) div {PACK})"))
     packs = dealt.groupBy("band", "pack").agg(F.collect_list(F.struct("id", "distance", "group", "bands", "size", "line")).alias("lines"))
     pairs = packs.join(packs.select("band", F.col("pack").alias("other_pack"), F.col("lines").alias("other_lines")), "band").where("pack <= other_pack")
@@ -100,9 +101,9 @@ def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", simi
     banded = with_bands(lines.where("doc IS NOT NULL"))
     names = banded.columns[1:]
     kinds = banded.groupBy("id").agg(F.count("*").alias("n"), *(F.min(n).alias(n) for n in names))
-    members = kinds.select("id", "n", F.array_distinct(F.array_compact(F.array(*names))).alias("bands")).select("*", F.explode("bands").alias("band"))
+    members = kinds.select("id", "n", F.explode(F.array_distinct(F.array_compact(F.array(*names)))).alias("band"))
     of_band = Window.partitionBy("band")
-    members = members.select("band", "id", "bands", F.max(F.struct("n", "id")).over(of_band)["id"].alias("head"), F.count("*").over(of_band).alias("lines"))
+    members = members.select("band", "id", F.max(F.struct("n", "id")).over(of_band)["id"].alias("head"), F.count("*").over(of_band).alias("lines"))
     members = ws.write(members.where("lines > 1"), "members")
 
     places = ws.write(lines.select("doc", "line_no", F.xxhash64("line").alias("id")), "places")
@@ -120,7 +121,7 @@ def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", simi
     near = connected_components(links, ws, "head_groups")
     placed = members.join(to_heads.drop("similar"), ["id", "head"], "left").join(near.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.join(near.select(F.col("node").alias("head"), F.col("component").alias("head_group")), "head", "left")
-    placed = ws.write(placed.select("band", "id", "bands", "lines", F.coalesce("distance", F.lit(0.0)).alias("distance"), F.coalesce("component", "id").alias("group"), F.coalesce("head_group", "head").alias("head_group")), "placed")
+    placed = ws.write(placed.select("band", "id", "lines", F.coalesce("distance", F.lit(0.0)).alias("distance"), F.coalesce("component", "id").alias("group"), F.coalesce("head_group", "head").alias("head_group")), "placed")
     links = links.union(_links_beside_heads(placed, texts, similarity))
 
     groups = connected_components(links, ws, "line_groups").withColumnRenamed("node", "id")
