@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.plans import governance, ingest, quality, reports, trends
+from campusflow.plans import governance, ingest, quality, rejects, reports, trends
 from campusflow.plans.feeds import FEEDS
 from campusflow.plans.history import public_history
 from campusflow.plans.marts import EXPLORER_COLUMNS
@@ -258,6 +258,11 @@ def quality_audit_run(
     return summary
 
 
+def rejects_log(spark: SparkSession, source_dir: str, run_time: dt.datetime = DEFAULT_RUN_TIME, root: str | None = None) -> DataFrame:
+    """Every faulty feed row with its reason, as an audit of each weekly batch at its arrival finds it; appended to those kept in `root`."""
+    return rejects.log_rejects(read_tables(spark, source_dir, ENTITIES), Workspace(spark, root), run_time).select(*rejects.REJECT_COLUMNS)
+
+
 def schema_tests_run(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
     return _pipeline(spark, source_dir, pipeline).column_tests()
 

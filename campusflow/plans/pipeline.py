@@ -59,7 +59,8 @@ class Pipeline:
         return stage(self.source(entity), FEEDS[entity])
 
     def loaded(self, entity: str) -> DataFrame:
-        return loaded_rows(self.source(entity), FEEDS[entity])
+        """Rows of a feed as the checks read them."""
+        return self._memo.get(f"loaded_{entity}") or loaded_rows(self.source(entity), FEEDS[entity])
 
     def clean_students(self) -> DataFrame:
         return self._once("clean_students", lambda: cleaning.clean_students(self.staged("students")))
@@ -201,6 +202,12 @@ class Pipeline:
         check, tables = quality.READS[name]
         return check(*(self.loaded(t) if t in ENTITIES else star[t]() for t in tables))
 
+    def quality_rejects(self) -> dict[str, DataFrame]:
+        """All checks over feeds that are parsed and written once for all of them."""
+        for e in ENTITIES:
+            self._once(f"loaded_{e}", lambda e=e: loaded_rows(self.source(e), FEEDS[e]))
+        return self.quality_checks()
+
     def quality_checks(self, names: Iterable[str] = tuple(quality.READS)) -> dict[str, DataFrame]:
         return {name: self.quality_check(name) for name in names}
 
@@ -209,7 +216,7 @@ class Pipeline:
         in one bulk write and one row to the load audit. Returns the per-check
         summary and the audit row."""
         run_id = uuid.uuid4().hex
-        rejects = quality.reject_rows(self.quality_checks(), batch_id, run_time, run_id)
+        rejects = quality.reject_rows(self.quality_rejects(), batch_id, run_time, run_id)
         written = self.ws.append(rejects, "rejects").where(F.col("run_id") == run_id)
         summary = self.ws.write(quality.check_summary(self.spark, written), "quality_summary", f"run_id={run_id}")
         audit = quality.audit_row(self.spark, summary, batch_id, run_time)

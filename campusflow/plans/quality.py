@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.functions.keys import timestamp_literal
@@ -39,24 +39,41 @@ def dq_duplicate_offers(offers: DataFrame) -> DataFrame:
     return duplicate_keys(offers, ["offer_id", "offer_line_id"], within=["batch_id"])
 
 
+# What the row rules reject.
+def missing_student_fields() -> Column:
+    return F.expr("student_id IS NULL OR college_id IS NULL OR grad_year IS NULL OR cgpa IS NULL")
+
+
+def cgpa_out_of_range() -> Column:
+    return F.expr("cgpa < 0 OR cgpa > 10")
+
+
+def no_positive_ctc() -> Column:
+    return F.expr("ctc_lpa IS NULL OR ctc_lpa <= 0")
+
+
+def unknown_status() -> Column:
+    return F.col("offer_status").isNotNull() & ~F.upper("offer_status").isin(*OFFER_STATUSES)
+
+
+def joins_before_offer() -> Column:
+    return lenient_date("expected_join_date") < lenient_date("offer_date")
+
+
 def dq_null_student_fields(students: DataFrame) -> DataFrame:
-    missing = (
-        F.col("student_id").isNull() | F.col("college_id").isNull() | F.col("grad_year").isNull() | F.col("cgpa").isNull()
-    )
-    return violations(students, missing, [*ROW_ID, "student_id"])
+    return violations(students, missing_student_fields(), [*ROW_ID, "student_id"])
 
 
 def dq_cgpa_range(students: DataFrame) -> DataFrame:
-    return violations(students, (F.col("cgpa") < 0) | (F.col("cgpa") > 10), [*ROW_ID, "student_id", "cgpa"])
+    return violations(students, cgpa_out_of_range(), [*ROW_ID, "student_id", "cgpa"])
 
 
 def dq_ctc_positive(offers: DataFrame) -> DataFrame:
-    return violations(offers, F.col("ctc_lpa").isNull() | (F.col("ctc_lpa") <= 0), [*OFFER_ID, "ctc_lpa"])
+    return violations(offers, no_positive_ctc(), [*OFFER_ID, "ctc_lpa"])
 
 
 def dq_offer_status(offers: DataFrame) -> DataFrame:
-    bad = F.col("offer_status").isNotNull() & ~F.upper("offer_status").isin(*OFFER_STATUSES)
-    return violations(offers, bad, [*OFFER_ID, "offer_status"])
+    return violations(offers, unknown_status(), [*OFFER_ID, "offer_status"])
 
 
 def dq_orphan_student(offers: DataFrame, students: DataFrame) -> DataFrame:
@@ -72,8 +89,7 @@ def dq_orphan_company(offers: DataFrame, companies: DataFrame) -> DataFrame:
 
 
 def dq_date_order(offers: DataFrame) -> DataFrame:
-    before = lenient_date("expected_join_date") < lenient_date("offer_date")
-    return violations(offers, before, [*OFFER_ID, "offer_date", "expected_join_date"])
+    return violations(offers, joins_before_offer(), [*OFFER_ID, "offer_date", "expected_join_date"])
 
 
 def dq_star_integrity(

@@ -67,11 +67,12 @@ def load_lines(lines: DataFrame, feed: Feed, load_time: datetime) -> DataFrame:
     )
 
 
-def loaded_rows(raw: DataFrame, feed: Feed) -> DataFrame:
+def loaded_rows(raw: DataFrame, feed: Feed, source_row: bool = False) -> DataFrame:
     """Rows of a raw feed table as the loader keeps them: over-wide rows
     skipped, text trimmed with missing-value tokens as NULL (case kept), and
-    numeric fields parsed."""
-    kept = raw.select(*feed.columns, *LINEAGE_COLUMNS).where(fits_widths(feed, trimmed=False))
+    numeric fields parsed. `source_row` adds all fields as they were sent."""
+    sent = [F.array(*feed.columns).alias("source_row")] if source_row else []
+    kept = raw.select(*feed.columns, *LINEAGE_COLUMNS, *sent).where(fits_widths(feed, trimmed=False))
     cleaned = clean_columns(kept, feed.columns)
     others = [c for c in cleaned.columns if c not in feed.columns]
     return cleaned.selectExpr(*[_raw_value(feed, c) for c in feed.columns], *[quoted(c) for c in others])

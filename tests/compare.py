@@ -24,6 +24,8 @@ def _norm(v):
         return None
     if isinstance(v, bool):
         return v
+    if isinstance(v, list):
+        return tuple(map(_norm, v))
     if isinstance(v, (int, decimal.Decimal)):
         f = float(v)
         return round(f, 6)
