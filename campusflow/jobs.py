@@ -11,6 +11,7 @@ reproducible.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,14 +21,17 @@ from campusflow.plans.feeds import FEEDS
 from campusflow.plans.history import public_history
 from campusflow.plans.marts import EXPLORER_COLUMNS
 from campusflow.plans.pipeline import ENTITIES, Pipeline
+from campusflow.plans.raw import text_rows
+from campusflow.plans.warehouse import Warehouse
 from campusflow.operators import rules
 from campusflow.plans.feeds import OFFER_STATUSES
 from campusflow.sources.files import export_csv, read_csv_text
 from campusflow.sources.tables import read_table, read_tables
-from campusflow.workspace import Workspace
+from campusflow.workspace import Workspace, shared_folder
 
 DEFAULT_ROLE = "ROLE_ANALYST"
 DEFAULT_LOAD_TIME = dt.datetime(2025, 11, 10, 6, 0, 0)
+LANDED_AT = dt.datetime(2025, 11, 11, 0, 0, 0)
 DEFAULT_RUN_TIME = dt.datetime(2025, 11, 10, 7, 0, 0)
 
 
@@ -351,6 +355,22 @@ def fact_placement_missed_lines(spark: SparkSession, source_dir: str, pipeline:
     return trends.missed_lines(p.clean_offers(), p.fact_incremental(), p.first_valid_batches())
 
 
+def landed_batch_refresh(spark: SparkSession, source_dir: str, load_time: dt.datetime = LANDED_AT, root: str | None = None) -> DataFrame:
+    """The placement fact after the landed batch joined the warehouse in `root`, which is built first if it is new.
+
+    Later runs go on from what earlier ones stored; the same batch again changes nothing.
+    """
+    root = root or f"{shared_folder(spark)}/warehouse-{uuid.uuid4().hex}"
+    manifest, lines = read_table(spark, source_dir, "file_manifest"), read_table(spark, source_dir, "landed_lines")
+    warehouse = Warehouse(spark, root)
+    if warehouse.is_new:
+        sent = read_tables(spark, source_dir, ENTITIES)
+        warehouse.add({e: df.select(*FEEDS[e].columns, F.col("load_ts").cast("timestamp_ntz").alias("load_ts"), "file_name", "row_number", "batch_id") for e, df in sent.items()}, manifest, load_time)
+        warehouse = Warehouse(spark, root)
+    warehouse.add({e: text_rows(lines.where(F.col("entity") == e), FEEDS[e], load_time) for e in ENTITIES}, manifest, load_time)
+    return warehouse.fact()
+
+
 def placement_full_run(
     spark: SparkSession, source_dir: str, load_time: dt.datetime = DEFAULT_LOAD_TIME, root: str | None = None
 ) -> DataFrame:

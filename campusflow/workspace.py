@@ -64,10 +64,26 @@ class Workspace:
         rows = self.spark.createDataFrame(list(tables.items()), "table_name string, location string")
         self.append(rows.withColumn("published_at", F.current_timestamp()), "published_tables")
 
+    def locations(self) -> dict[str, str]:
+        """Where the newest version of every published table, or part of one, lies.
+
+        Tables published in one step appear together: look up all that belong
+        together at once.
+        """
+        if not self.has("published_tables"):
+            return {}
+        known = self.spark.read.parquet(f"{self.lasting}/published_tables")
+        newest = known.groupBy("table_name").agg(F.max_by("location", "published_at").alias("location"))
+        return {r.table_name: r.location for r in newest.collect()}
+
+    def has(self, name: str) -> bool:
+        """Whether a growing table of this name exists."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.lasting}/{name}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
     def table(self, name: str) -> DataFrame:
         """The newest published table of this name."""
-        known = self.spark.read.parquet(f"{self.lasting}/published_tables").where(F.col("table_name") == name)
-        newest = known.agg(F.max_by("location", "published_at")).first()[0]
+        newest = self.locations().get(name)
         if newest is None:
             raise LookupError(f"no table named {name} in {self.lasting}")
         return self.spark.read.parquet(newest)
