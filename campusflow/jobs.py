@@ -16,7 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.plans import governance, ingest, quality, rejects, reports, trends
+from campusflow.plans import governance, ingest, outcomes, quality, rejects, reload, reports, trends
 from campusflow.plans.feeds import FEEDS
 from campusflow.plans.history import public_history
 from campusflow.plans.marts import EXPLORER_COLUMNS
@@ -339,11 +339,34 @@ def land_batch_files(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.land_batch_files(spark, read_table(spark, source_dir, "offers"), ws.path("landing"))
 
 
+def offer_row_outcomes(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    """What became of every raw offer row, with all reasons for a loss."""
+    p = _pipeline(spark, source_dir, pipeline)
+    return outcomes.offer_row_outcomes(p.source("offers"), p.clean_students(), p.clean_colleges(), p.clean_companies())
+
+
+def offer_milestones(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    """When each offer line was first offered, accepted, joined, rejected and withdrawn."""
+    p = _pipeline(spark, source_dir, pipeline)
+    return outcomes.offer_milestones(p.staged("offers"), p.clean_students(), p.clean_colleges(), p.clean_companies())
+
+
+def student_placement_status(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    """Each student's outcome and best offer, also of those without any."""
+    p = _pipeline(spark, source_dir, pipeline)
+    return outcomes.student_placement_status(p.clean_students(), p.clean_offers())
+
+
 def offers_weekly_funnel(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
     """Offer lines, accepted and joined lines as they stood after each weekly batch."""
     return trends.weekly_funnel(_pipeline(spark, source_dir, pipeline).staged("offers"))
 
 
+def offers_weekly_funnel_by_company(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
+    """The weekly funnel of each company version, to compare recruiters week by week."""
+    return _pipeline(spark, source_dir, pipeline).company_funnel()
+
+
 def quality_trend_by_batch(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
     """Violations of each raw quality check per batch."""
     return trends.quality_trend(_pipeline(spark, source_dir, pipeline).quality_checks(trends.RAW_CHECKS))
@@ -355,6 +378,22 @@ def fact_placement_missed_lines(spark: SparkSession, source_dir: str, pipeline:
     return trends.missed_lines(p.clean_offers(), p.fact_incremental(), p.first_valid_batches())
 
 
+def _all_rows(spark: SparkSession, source_dir: str, load_time: dt.datetime) -> dict[str, DataFrame]:
+    """The raw feed rows and, as their last batch, the landed lines; all fields as text."""
+    sent, lines = read_tables(spark, source_dir, ENTITIES), _landed(spark, source_dir)
+    return {e: _as_text(df, e).unionByName(text_rows(lines.where(F.col("entity") == e), FEEDS[e], load_time)) for e, df in sent.items()}
+
+
+def _as_text(raw: DataFrame, entity: str) -> DataFrame:
+    return raw.select(*FEEDS[entity].columns, F.col("load_ts").cast("timestamp_ntz").alias("load_ts"), "file_name", "row_number", "batch_id")
+
+
+def weekly_reload_audit(spark: SparkSession, source_dir: str, load_time: dt.datetime = LANDED_AT, root: str | None = None) -> DataFrame:
+    """Expected and loaded rows of each feed for every batch, loaded one after another into the same raw tables."""
+    audit = reload.reload_all(Workspace(spark, root), _all_rows(spark, source_dir, load_time), read_table(spark, source_dir, "file_manifest"), load_time)
+    return audit.select("batch_id", "entity", "expected_rows", "row_count", "status")
+
+
 def landed_batch_refresh(spark: SparkSession, source_dir: str, load_time: dt.datetime = LANDED_AT, root: str | None = None) -> DataFrame:
     """The placement fact after the landed batch joined the warehouse in `root`, which is built first if it is new.
 
@@ -365,7 +404,7 @@ def landed_batch_refresh(spark: SparkSession, source_dir: str, load_time: dt.dat
     warehouse = Warehouse(spark, root)
     if warehouse.is_new:
         sent = read_tables(spark, source_dir, ENTITIES)
-        warehouse.add({e: df.select(*FEEDS[e].columns, F.col("load_ts").cast("timestamp_ntz").alias("load_ts"), "file_name", "row_number", "batch_id") for e, df in sent.items()}, manifest, load_time)
+        warehouse.add({e: _as_text(df, e) for e, df in sent.items()}, manifest, load_time)
         warehouse = Warehouse(spark, root)
     warehouse.add({e: text_rows(lines.where(F.col("entity") == e), FEEDS[e], load_time) for e in ENTITIES}, manifest, load_time)
     return warehouse.fact()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from campusflow.operators.dedup import latest_by_batch
 from campusflow.operators.temporal import version_lists, versions_after
 from campusflow.operators.upsert import changed_since, high_water_marks, merge_upsert
-from campusflow.plans import cleaning, dimensions, governance, history, marts, quality, reports
+from campusflow.plans import cleaning, dimensions, governance, history, marts, quality, reports, trends
 from campusflow.plans.cleaning import LATEST_BY
 from campusflow.plans.fact import FACT_COLUMNS, FACT_KEY, fact_rows
 from campusflow.plans.feeds import FEEDS
@@ -146,21 +146,31 @@ class Pipeline:
             firsts[key] = valid(self.staged(entity)).groupBy(key).agg(F.min("batch_id").alias(f"_first_{key}"))
         return firsts
 
+    def offer_states(self) -> DataFrame:
+        """Every cleaned offer line as it stood from batch `_from` until batch `_until`."""
+        def build():
+            offers = cleaning.valid_offers(self.staged("offers"))
+            firsts = self._first_batches()
+            for key, first in firsts.items():
+                offers = offers.join(first, key)
+            eligible = offers.withColumn("_from", F.greatest("batch_id", *[f"_first_{k}" for k in firsts]))
+            states = cleaning.outcome_flags(latest_by_batch(eligible, FACT_KEY, LATEST_BY, "_from", "_until"))
+            return states.select(*cleaning.OFFER_COLUMNS, "load_ts", "batch_id", "_from", "_until")
+
+        return self._once("offer_states", build)
+
+    def _first_batches(self) -> dict[str, DataFrame]:
+        return {key: self._once(f"first_{key}", lambda first=first: first) for key, first in self.first_valid_batches().items()}
+
+    def batches(self) -> list[str]:
+        """All weekly batches of the four feeds in order."""
+        return sorted({r["batch_id"] for e in ENTITIES for r in self.raw[e].select("batch_id").distinct().collect()})
+
+    def company_funnel(self) -> DataFrame:
+        return trends.company_funnel(self.offer_states(), self.version_lists("companies"), self.dim_company(), self.batches())
+
     def _replay_fact(self) -> DataFrame:
-        firsts = {key: self.ws.write(first, "first_batches", key) for key, first in self.first_valid_batches().items()}
-        offers = cleaning.valid_offers(self.staged("offers"))
-        for key, first in firsts.items():
-            offers = offers.join(first, key)
-        eligible = offers.withColumn("_from", F.greatest("batch_id", *[f"_first_{k}" for k in firsts]))
-        cleaned = self.ws.write(
-            cleaning.outcome_flags(latest_by_batch(eligible, FACT_KEY, LATEST_BY, "_from", "_until")).select(
-                *cleaning.OFFER_COLUMNS, "load_ts", "batch_id", "_from", "_until"
-            ),
-            "fact_incremental_candidates",
-        )
-        batches = sorted(
-            {r["batch_id"] for e in ENTITIES for r in self.raw[e].select("batch_id").distinct().collect()}
-        )
+        firsts, cleaned, batches = self._first_batches(), self.offer_states(), self.batches()
         fact = None
         for batch in batches:
             current = cleaned.where((F.col("_from") <= batch) & (F.col("_until").isNull() | (F.col("_until") > batch)))

@@ -44,16 +44,18 @@ def _typed(f: Field) -> str:
     return f"{e} AS {c}"
 
 
-def stage(raw: DataFrame, feed: Feed) -> DataFrame:
-    """Typed rows of a raw feed table (text fields as landed)."""
-    kept = raw.select(*feed.columns, *LINEAGE_COLUMNS).where(fits_widths(feed, trimmed=False))
-    cleaned = clean_columns(kept, feed.columns)
+def stage(raw: DataFrame, feed: Feed, keep_wide: bool = False) -> DataFrame:
+    """Typed rows of a raw feed table (text fields as landed). `keep_wide` keeps
+    over-wide rows too and tells them by the column `fits`."""
+    rows = raw.select(*feed.columns, *LINEAGE_COLUMNS, fits_widths(feed, trimmed=False).alias("fits"))
+    cleaned = clean_columns(rows if keep_wide else rows.where("fits").drop("fits"), feed.columns)
     return cleaned.selectExpr(
         *[_typed(f) for f in feed.fields],
         "CAST(load_ts AS timestamp_ntz) AS load_ts",
         "file_name",
         "CAST(row_number AS bigint) AS row_number",
         "batch_id",
+        *(["fits"] if keep_wide else []),
     )
 
 

@@ -68,6 +68,39 @@ def weekly_funnel(staged_offers: DataFrame) -> DataFrame:
     ).orderBy("batch_id")
 
 
+def company_funnel(lines: DataFrame, company_lists: DataFrame, dim_company: DataFrame, batches: list[str]) -> DataFrame:
+    """Offer, accepted and joined lines of each company version as they stood after each batch.
+
+    `lines` holds every state of an offer line with the batches `_from` which and
+    `_until` which (null: still) it was the latest. A state's company version changes
+    when the company gets a new one, so the state is divided at these batches; only
+    the few divisions of one line are in a row. Each adds its counts to a version where
+    it begins and takes them away where it ends, and running sums give every batch.
+    """
+    versions = company_lists.select(F.col("company_id").alias("_company"), "versions")
+    held = lines.join(versions, F.col("company_id") == F.col("_company"))
+    # Batches in which the state begins or the company's versions change while it lasts.
+    begins = "array_sort(array_distinct(concat(array(_from), filter(transform(versions, v -> v.opened_in), b -> b > _from AND (_until IS NULL OR b < _until)))))"
+    known = "filter(versions, v -> v.opened_in <= b)"
+    open_ = f"array_max(transform({known}, v -> struct(v.opened_in, v.sk))).sk"
+    valid = f"get(filter({known}, v -> v.first_day <= offer_date AND (v.end_day IS NULL OR v.closed_in > b OR offer_date < v.end_day)), 0).sk"
+    spans = held.select("is_accepted", "is_joined", "_until", F.expr(f"transform({begins}, b -> struct(b AS batch, coalesce({valid}, {open_}) AS sk))").alias("spans"))
+    moves = """flatten(transform(spans, (s, i) -> array(struct(s.batch AS batch_id, s.sk AS sk, 1 AS change),
+        struct(coalesce(get(spans, i + 1).batch, _until) AS batch_id, s.sk AS sk, -1 AS change))))"""
+    moved = spans.select("is_accepted", "is_joined", F.explode(F.expr(moves)).alias("m")).where("m.batch_id IS NOT NULL")
+    sums = {"total_offers": "m.change", "accepted_offers": "m.change * is_accepted", "joined_offers": "m.change * is_joined"}
+    weekly = moved.groupBy(F.col("m.sk").alias("sk_company"), F.col("m.batch_id").alias("since")).agg(*(F.sum(F.expr(e)).alias(n) for n, e in sums.items()))
+    by_version = Window.partitionBy("sk_company").orderBy("since")
+    running = by_version.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = weekly.select("sk_company", "since", F.lead("since").over(by_version).alias("next"), *(F.sum(n).over(running).alias(n) for n in sums)).where("total_offers > 0")
+    later = F.filter(F.array(*map(F.lit, batches)), lambda b: (b >= F.col("since")) & (F.col("next").isNull() | (b < F.col("next"))))
+    each = totals.withColumn("batch_id", F.explode(later))
+    attributes = ["company_id", "company_name", "industry", "size_band", "hiring_city", "hiring_state", "status"]
+    out = each.join(dim_company.select("sk_company", *attributes), "sk_company")
+    rates = rate_pct("accepted_offers", "total_offers").alias("acceptance_rate_pct"), rate_pct("joined_offers", "accepted_offers").alias("join_conversion_rate_pct")
+    return out.select("batch_id", "sk_company", *attributes, *sums, *rates)
+
+
 def quality_trend(results: dict[str, DataFrame]) -> DataFrame:
     """Violations of each raw check per batch (batches with none are absent)."""
     parts = [results[name].select("batch_id", F.lit(name).alias("check_name")) for name in RAW_CHECKS]
