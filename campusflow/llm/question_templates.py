@@ -1,6 +1,6 @@
 """Finds benchmark items in documents, also with other numbers, names or units.
 
-Texts are reduced to templates: numbers, names and units become placeholders of
+Texts are reduced to templates: numbers (digits or words), names and units become placeholders of
 their type, and a run of one type becomes one. A capitalised word that begins a
 sentence may be a name or not, so each text has two templates, one for either
 reading, and a passage may be found by any of them. Windows of template words are
@@ -36,6 +36,12 @@ FILTER_BITS = 1 << 20
 UNITS = """
     km m cm mm miles mile yards feet ft inches kg g mg pounds lb ounces tons litres liters ml gallons
     seconds minutes hours days weeks months years dollars euros cents percent degrees mph kmh watts volts
+    foot inch pound ounce ton litre liter gallon second minute hour day week month year dollar euro cent degree
+""".split()
+
+NUMBER_WORDS = """
+    one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
+    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
 """.split()
 
 #: Words that begin sentences and are no names.
@@ -74,7 +80,7 @@ def templates(chunk: Chunk) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     if not len(row):
         return [(row, hashes, hashes)] * 2
     first = chunk.data[words.starts]
-    number = (first >= 48) & (first <= 57)
+    number = (first >= 48) & (first <= 57) | np.isin(hashes, _hashes(NUMBER_WORDS))
     same_text = np.concatenate([[False], row[1:] == row[:-1]])
     after_end = np.concatenate([[True], SENTENCE_END[chunk.data[np.minimum(words.ends[:-1], len(chunk.data) - 1)]]])
     before_own = SENTENCE_END[chunk.data[np.maximum(words.starts - 1, 0)]]

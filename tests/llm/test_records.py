@@ -126,3 +126,11 @@ def test_benchmark_items_are_found_when_numbers_coincide_or_part(spark):
     benchmark = spark.createDataFrame([(1, letters.format(3, 2)), (2, pens.format(4, 4))], "item_id long, text string")
     found = benchmark_matches(frame(spark, [(1, letters.format(4, 4), 0, ""), (2, pens.format(6, 5), 0, "")]), benchmark).collect()
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 1), (2, 2)}
+
+
+def test_spelled_out_numbers_may_change(spark):
+    # Questions made up for the test.
+    item = "Anna has two apples and five pears in her basket. She walks for 1 hour. How many pieces of fruit does Anna carry home?"
+    other = "Anna has four apples and twenty-nine pears in her basket. She walks for three hours. How many pieces of fruit does Anna carry home?"
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert [r.doc_id for r in benchmark_matches(frame(spark, [(5, other, 0, ""), (6, "Anna has two apples.", 0, "")]), benchmark).collect()] == [5]
