@@ -1,59 +1,96 @@
 """Keeps one of several nearly equal lines of a corpus.
 
 A line's set has the SHINGLE characters from each of its characters on, and a
-shorter line as a whole. Its MinHash signature is the SKETCH smallest hashes
-of the set. Bands are runs of ROWS neighbouring signature values; lines that
-share a band are candidates. Two lines with four fifths of their shingles in
-common miss each other in about one of fifty cases, more alike ones hardly
-ever. Candidates are then compared by the exact Jaccard similarity of their
-shingle sets, and union-find over the links gives the groups.
+shorter line as a whole. Its MinHash signature has the smallest hash in each of
+BINS equal parts of the range of hashes. A band is ROWS neighbouring values, and lines
+that share a band are candidates. Two lines with four fifths of their shingles in
+common miss each other in about one of a hundred cases, more alike ones hardly ever.
+Candidates are then compared by the exact Jaccard similarity of their shingle
+sets, and union-find over the links gives the groups.
 
 Equal lines count once until the end, so a line that a third of all documents
 have costs no more than any other. In a band, all lines are first compared with
-its most frequent one, the head. Those that end up in another group than the head
-are then compared with all others of the band, except where their distances from the
-head or the sizes of their sets rule a link out: Jaccard distances obey the triangle
-inequality. For this, a band's lines are dealt to small packs. Two packs meet in
-one row, which builds each line's hashes once for all of its pairs. Everything is SQL
-functions; there is no Python on the executors.
+its most frequent one, the head. If some end up in another group than the head, the
+band's lines are also compared with each other, but only those that share one of their rare
+shingles: two sets with a similarity of t have one in common among the first 1 - t of each, in
+any order that is the same for all. Ordered from rare to frequent, these are not the shingles of
+a passage that many otherwise different lines hold.
+
+Joins, groups and union-find are SQL. Shingles are hashed and compared by numpy in Arrow
+batches: SQL has one function call for each character of the corpus, which costs several times as much.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campusflow.llm.components import connected_components
+from campusflow.llm.words import PLACE_CODES, Chunk, chunks, distinct, mix, run_hashes
 from campusflow.workspace import Workspace
 
 SHINGLE = 8
-SKETCH = 12
+BINS = 16
 ROWS = 3
 SIMILARITY = 0.8
 
-#: More than SKETCH hashes, so that they rarely hold fewer than SKETCH different ones.
-ENOUGH = 4 * SKETCH
-#: Lines of a band that are packed together, on average.
-PACK = 32
-
-
-def shingles(line: str) -> str:
-    """SQL for the hashes of a line's shingles. With four bytes to a character, each one is found at once."""
-    width = 4 * SHINGLE
-    return f"transform(array(encode({line}, 'UTF-32')), b -> transform(sequence(1, greatest(length(b) - {width - 1}, 1), 4), i -> xxhash64(substring(b, i, {width}))))[0]"
+BANDS = [f"band{i}" for i in range(0, BINS, 2)]
+#: Bits of a hash that choose its place in the table of frequencies, which has a byte for each place.
+PLACES = 18
+#: Bits of a shingle's hash beside the number of its line in a chunk.
+BESIDE = np.uint64(44)
+NONE = np.iinfo(np.uint64).max
+
+
+def shingles(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
+    """Line and hash of every shingle; one of a line that is shorter is the whole line."""
+    at = np.flatnonzero((chunk.data & 0xC0) != 0x80)  # where characters begin
+    width = np.diff(np.append(at, len(chunk.data)))
+    characters = chunk.data[at].astype(np.uint64)
+    for k in range(1, 4):
+        longer = np.flatnonzero(width > k)
+        characters[longer] = characters[longer] << np.uint64(8) | chunk.data[at[longer] + k]
+    counts = np.diff(np.searchsorted(at, chunk.offsets))
+    line = np.repeat(np.arange(chunk.size), counts)
+    first, found = run_hashes(characters, line, SHINGLE)
+    lines, hashes = [line[first]], [found]
+    brief = counts[line] < SHINGLE
+    characters, line = characters[brief], line[brief]
+    for n in range(1, SHINGLE):
+        first, found = run_hashes(characters, line, n)
+        whole = counts[line[first]] == n
+        lines.append(line[first[whole]])
+        hashes.append(mix(found[whole] + np.uint64(n)))
+    return np.concatenate(lines), np.concatenate(hashes)
+
+
+def shingle_sets(chunk: Chunk, hashes_of=lambda hashes: hashes >> (np.uint64(64) - BESIDE)) -> tuple[np.ndarray, np.ndarray]:
+    """The different shingles of each line in ascending order, with the line in front of the hash, and where each line's begin."""
+    line, hashes = shingles(chunk)
+    found = distinct(line.astype(np.uint64) << BESIDE | hashes_of(hashes))
+    return found, np.searchsorted(found >> BESIDE, np.arange(chunk.size + 1, dtype=np.uint64))
 
 
 def with_bands(lines: DataFrame) -> DataFrame:
-    """`id`, the hash of the line, and `band0`, `band1`, ... of each line; null beyond the end of a short signature.
+    """`id` and bands of each line; null where a line has no shingle for a band."""
 
-    Each step is a column of its own: within a lambda, Spark would sort boxed numbers.
-    """
-    hashed = lines.select(F.xxhash64("line").alias("id"), F.expr(shingles("line")).alias("hashes"))
-    ordered = hashed.select("id", F.sort_array("hashes").alias("hashes"))
-    # Only if few of the first hashes differ must all be told apart.
-    few = ordered.select("id", "hashes", F.array_distinct(F.slice("hashes", 1, ENOUGH)).alias("few"))
-    sketched = few.select("id", F.expr(f"slice(if(size(few) < {SKETCH} AND size(hashes) > {ENOUGH}, array_distinct(hashes), few), 1, {SKETCH})").alias("sketch"))
-    return sketched.select("id", *(F.expr(f"if({i} = 0 OR size(sketch) >= {i + ROWS}, xxhash64(slice(sketch, {i + 1}, {ROWS})), NULL)").alias(f"band{i}") for i in range(SKETCH - ROWS + 1)))
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, chunk in chunks(batches, "line"):
+            line, hashes = shingles(chunk)
+            least = np.full(chunk.size * BINS, NONE)
+            np.minimum.at(least, line * BINS + (hashes >> np.uint64(60)).astype(np.int64), hashes)
+            least, bands = least.reshape(-1, BINS), []
+            for i in range(0, BINS, 2):
+                values = least[:, [(i + k) % BINS for k in range(ROWS)]]
+                band = mix((values * PLACE_CODES[i : i + ROWS]).sum(axis=1, dtype=np.uint64))
+                bands.append(pa.array(band.view(np.int64), mask=(values == NONE).all(axis=1)))
+            yield pa.RecordBatch.from_arrays([rows.column(0), *bands], names=["id", *BANDS])
+
+    return lines.select("id", "line").mapInArrow(sign, ", ".join(f"{name} long" for name in ["id", *BANDS]))
 
 
 def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -62,32 +99,66 @@ def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
     return lines.where(F.col("line").rlike(r"\S"))
 
 
-def _links_beside_heads(placed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """`id` and `other` of similar lines in one band but, so far, in different groups."""
+def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Of the pairs of `id` and `other`, those whose lines are similar."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, chunk in chunks(batches, "line"):
+            _, other_chunk = next(chunks(iter([rows]), "other_line", 1 << 62))
+            (a, a_first), (b, b_first) = shingle_sets(chunk), shingle_sets(other_chunk)
+            both = np.sort(np.concatenate([a, b]))
+            common = np.bincount((both[1:][both[1:] == both[:-1]] >> BESIDE).astype(np.int64), minlength=chunk.size)
+            every = np.diff(a_first) + np.diff(b_first) - common
+            yield rows.select(["id", "other"]).filter(pa.array(common >= similarity * every - 1e-9))
+
+    others = texts.select(F.col("id").alias("other"), F.col("line").alias("other_line"))
+    return pairs.join(texts, "id").join(others, "other").select("id", "other", "line", "other_line").mapInArrow(compare, "id long, other long")
+
+
+def _frequencies(lines: DataFrame) -> np.ndarray:
+    """For each place in the table, the binary logarithm of how many shingles hash there."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << PLACES, np.int64)
+        for _, chunk in chunks(batches, "line"):
+            total += np.bincount((shingles(chunk)[1] >> np.uint64(64 - PLACES)).astype(np.int64), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["place", "n"])
+
+    counts = lines.select("line").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    powers = np.zeros(1 << PLACES, np.uint8)
+    powers[counts["place"]] = np.log2(counts["n"])
+    return powers
+
+
+def _links_beside_heads(placed: DataFrame, texts: DataFrame, similarity: float, ws: Workspace) -> DataFrame:
+    """`id` and `other` of similar lines that are in divided bands but, so far, in different groups."""
     divided = placed.where("`group` != head_group").select("band").distinct()
-    bands = placed.groupBy("id").agg(F.collect_list("band").alias("bands"))
-    crowd = placed.join(divided, "band", "left_semi").join(bands, "id").join(texts, "id")
-    dealt = crowd.withColumn("pack", F.expr(f"pmod(xxhash64(id), (lines + {PACK - 1}) div {PACK})"))
-    packs = dealt.groupBy("band", "pack").agg(F.collect_list(F.struct("id", "distance", "group", "bands", "size", "line")).alias("lines"))
-    pairs = packs.join(packs.select("band", F.col("pack").alias("other_pack"), F.col("lines").alias("other_lines")), "band").where("pack <= other_pack")
-
-    # A pair counts in one of its bands only. Linked lines' distances from the head differ
-    # by a little more than 1 - similarity at most, as they are rounded.
-    possible = f"""x.group != y.group AND (pack != other_pack OR x.id < y.id) AND abs(x.distance - y.distance) <= {1 - similarity + 1e-9}D
-        AND least(x.size, y.size) >= {similarity - 1e-9}D * greatest(x.size, y.size) AND array_min(array_intersect(x.bands, y.bands)) = band"""
-
-    def hashed(lines: str, line: str, others: str, other: str) -> str:
-        """The lines that may have a partner, with their shingles' hashes."""
-        kept = f"filter({lines}, {line} -> exists({others}, {other} -> {possible}))"
-        return f"transform({kept}, x -> struct(x.id, x.distance, x.group, x.bands, x.size, {shingles('x.line')} AS hashes))"
-
-    sides = f"struct({hashed('lines', 'x', 'other_lines', 'y')} AS a, {hashed('other_lines', 'y', 'lines', 'x')} AS b)"
-    pair = "struct(x.id AS id, y.id AS other, x.size + y.size AS sizes, x.hashes AS a, y.hashes AS b)"
-    chosen = f"flatten(transform(s.a, x -> transform(filter(s.b, y -> {possible}), y -> {pair})))"
-    met = pairs.select(F.explode(F.expr(f"transform(array({sides}), s -> {chosen})[0]")).alias("pair")).select("pair.*")
-    # common >= similarity * (all of both), with `common` written once so that it is computed once.
-    enough = F.size(F.array_intersect("a", "b")) * (1 + similarity) >= F.col("sizes") * similarity - 1e-9
-    return met.where(enough).select("id", "other")
+    crowd = ws.write(placed.join(divided, "band", "left_semi").select("id", "group").distinct().join(texts, "id"), "crowd")
+    powers = _frequencies(crowd)
+
+    def rare_first(hashes: np.ndarray) -> np.ndarray:
+        power = powers[(hashes >> np.uint64(64 - PLACES)).astype(np.int64)].astype(np.uint64)
+        return power << np.uint64(38) | mix(hashes) >> np.uint64(26)
+
+    def index_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, chunk in chunks(batches, "line"):
+            found, first = shingle_sets(chunk, rare_first)
+            line = (found >> BESIDE).astype(np.int64)
+            size, before = np.diff(first)[line], np.arange(len(found)) - first[line]
+            code = (found & np.uint64((1 << 44) - 1)).astype(np.int64)
+            # A shingle that is alone in its place of the table is in no other line.
+            kept = np.flatnonzero((before <= size - np.ceil(similarity * size - 1e-9)) & (code >> 38 > 0))
+            own = rows.select(["id", "group"]).take(pa.array(line[kept]))
+            yield pa.RecordBatch.from_arrays([*own.columns, *(pa.array(x[kept]) for x in (size, before, code))], names=["id", "group", "size", "before", "code"])
+
+    index = ws.write(crowd.select("id", "group", "line").mapInArrow(index_rare, "id long, group long, size long, before long, code long"), "rare")
+    others = index.select("code", *(F.col(c).alias(f"other_{c}") for c in ("id", "group", "size", "before")))
+    # Neither line may have fewer shingles left than both must have in common.
+    enough = f"least(size - before, other_size - other_before) * {1 + similarity} >= {similarity} * (size + other_size) - 1e-6"
+    pairs = index.join(others, "code").where(f"id < other_id AND `group` != other_group AND {enough}")
+    pairs = ws.write(pairs.select("id", F.col("other_id").alias("other")).distinct(), "pairs")
+    return _similar(pairs, texts, similarity)
 
 
 def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, workspace: Workspace | None = None) -> DataFrame:
@@ -98,31 +169,24 @@ def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", simi
     """
     ws = workspace or Workspace(docs.sparkSession)
     lines = lines_of(docs, key, text)
-    banded = with_bands(lines.where("doc IS NOT NULL"))
-    names = banded.columns[1:]
-    kinds = banded.groupBy("id").agg(F.count("*").alias("n"), *(F.min(n).alias(n) for n in names))
-    members = kinds.select("id", "n", F.explode(F.array_distinct(F.array_compact(F.array(*names)))).alias("band"))
+    banded = with_bands(lines.where("doc IS NOT NULL").select(F.xxhash64("line").alias("id"), "line"))
+    kinds = banded.groupBy("id").agg(F.count("*").alias("n"), *(F.min(name).alias(name) for name in BANDS))
+    members = kinds.select("id", "n", F.explode(F.array_distinct(F.array_compact(F.array(*BANDS)))).alias("band"))
     of_band = Window.partitionBy("band")
     members = members.select("band", "id", F.max(F.struct("n", "id")).over(of_band)["id"].alias("head"), F.count("*").over(of_band).alias("lines"))
-    members = ws.write(members.where("lines > 1"), "members")
+    members = ws.write(members.where("lines > 1").drop("lines"), "members")
 
     places = ws.write(lines.select("doc", "line_no", F.xxhash64("line").alias("id")), "places")
     wanted = members.select("id").distinct()
     one_place = places.where("doc IS NOT NULL").join(wanted, "id").groupBy("id").agg(F.min(F.struct("doc", "line_no")).alias("at")).select("id", "at.*")
-    texts = ws.write(lines.withColumn("id", F.xxhash64("line")).join(one_place, ["doc", "line_no", "id"]).select("id", "line").dropDuplicates(["id"]).withColumn("size", F.size(F.array_distinct(F.expr(shingles("line"))))), "texts")
+    texts = ws.write(lines.withColumn("id", F.xxhash64("line")).join(one_place, ["doc", "line_no", "id"]).select("id", "line").dropDuplicates(["id"]), "texts")
 
     heads = members.where("id != head").select("id", F.col("head").alias("other")).distinct()
-    both = heads.join(texts, "id").join(texts.select(F.col("id").alias("other"), F.col("line").alias("other_line"), F.col("size").alias("other_size")), "other")
-    sizes = both.select("id", "other", "size", "other_size", F.size(F.array_intersect(F.expr(shingles("line")), F.expr(shingles("other_line")))).alias("common"))
-    every = F.col("size") + F.col("other_size") - F.col("common")
-    to_heads = ws.write(sizes.select("id", F.col("other").alias("head"), (1 - F.col("common") / every).alias("distance"), (F.col("common") >= similarity * every).alias("similar")), "to_heads")
-
-    links = to_heads.where("similar").select("id", F.col("head").alias("other"))
+    links = ws.write(_similar(heads, texts, similarity), "head_links")
     near = connected_components(links, ws, "head_groups")
-    placed = members.join(to_heads.drop("similar"), ["id", "head"], "left").join(near.withColumnRenamed("node", "id"), "id", "left")
-    placed = placed.join(near.select(F.col("node").alias("head"), F.col("component").alias("head_group")), "head", "left")
-    placed = ws.write(placed.select("band", "id", "lines", F.coalesce("distance", F.lit(0.0)).alias("distance"), F.coalesce("component", "id").alias("group"), F.coalesce("head_group", "head").alias("head_group")), "placed")
-    links = links.union(_links_beside_heads(placed, texts, similarity))
+    placed = members.join(near.withColumnRenamed("node", "id"), "id", "left").join(near.select(F.col("node").alias("head"), F.col("component").alias("head_group")), "head", "left")
+    placed = ws.write(placed.select("band", "id", F.coalesce("component", "id").alias("group"), F.coalesce("head_group", "head").alias("head_group")), "placed")
+    links = links.union(_links_beside_heads(placed, texts, similarity, ws))
 
     groups = connected_components(links, ws, "line_groups").withColumnRenamed("node", "id")
     first_places = places.where("doc IS NOT NULL").groupBy("id").agg(F.min(F.struct("doc", "line_no")).alias("at"))
