@@ -11,10 +11,8 @@ sets, and union-find over the links gives the groups.
 Equal lines count once until the end, so a line that a third of all documents
 have costs no more than any other. In a band, all lines are first compared with
 its most frequent one, the head. If some end up in another group than the head, the
-band's lines are also compared with each other, but only those that share one of their rare
-shingles: two sets with a similarity of t have one in common among the first 1 - t of each, in
-any order that is the same for all. Ordered from rare to frequent, these are not the shingles of
-a passage that many otherwise different lines hold.
+band's lines are also compared with each other. For this they are dealt to small packs, and two
+packs meet in one row, which finds the common shingles of all their lines at once.
 
 Joins, groups and union-find are SQL. Shingles are hashed and compared by numpy in Arrow
 batches: SQL has one function call for each character of the corpus, which costs several times as much.
@@ -39,8 +37,10 @@ ROWS = 3
 SIMILARITY = 0.8
 
 BANDS = [f"band{i}" for i in range(0, BINS, 2)]
-#: Bits of a hash that choose its place in the table of frequencies, which has a byte for each place.
-PLACES = 18
+#: Lines of a band that are packed together, on average.
+PACK = 32
+#: Different shingles of two packs that are compared at a time.
+COLUMNS = 1 << 14
 #: Bits of a shingle's hash beside the number of its line in a chunk.
 BESIDE = np.uint64(44)
 NONE = np.iinfo(np.uint64).max
@@ -68,10 +68,10 @@ def shingles(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(lines), np.concatenate(hashes)
 
 
-def shingle_sets(chunk: Chunk, hashes_of=lambda hashes: hashes >> (np.uint64(64) - BESIDE)) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
     """The different shingles of each line in ascending order, with the line in front of the hash, and where each line's begin."""
     line, hashes = shingles(chunk)
-    found = distinct(line.astype(np.uint64) << BESIDE | hashes_of(hashes))
+    found = distinct(line.astype(np.uint64) << BESIDE | hashes >> (np.uint64(64) - BESIDE))
     return found, np.searchsorted(found >> BESIDE, np.arange(chunk.size + 1, dtype=np.uint64))
 
 
@@ -115,50 +115,44 @@ def _similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame
     return pairs.join(texts, "id").join(others, "other").select("id", "other", "line", "other_line").mapInArrow(compare, "id long, other long")
 
 
-def _frequencies(lines: DataFrame) -> np.ndarray:
-    """For each place in the table, the binary logarithm of how many shingles hash there."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << PLACES, np.int64)
-        for _, chunk in chunks(batches, "line"):
-            total += np.bincount((shingles(chunk)[1] >> np.uint64(64 - PLACES)).astype(np.int64), minlength=len(total))
-        used = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["place", "n"])
-
-    counts = lines.select("line").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    powers = np.zeros(1 << PLACES, np.uint8)
-    powers[counts["place"]] = np.log2(counts["n"])
-    return powers
-
-
-def _links_beside_heads(placed: DataFrame, texts: DataFrame, similarity: float, ws: Workspace) -> DataFrame:
-    """`id` and `other` of similar lines that are in divided bands but, so far, in different groups."""
-    divided = placed.where("`group` != head_group").select("band").distinct()
-    crowd = ws.write(placed.join(divided, "band", "left_semi").select("id", "group").distinct().join(texts, "id"), "crowd")
-    powers = _frequencies(crowd)
-
-    def rare_first(hashes: np.ndarray) -> np.ndarray:
-        power = powers[(hashes >> np.uint64(64 - PLACES)).astype(np.int64)].astype(np.uint64)
-        return power << np.uint64(38) | mix(hashes) >> np.uint64(26)
-
-    def index_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, chunk in chunks(batches, "line"):
-            found, first = shingle_sets(chunk, rare_first)
-            line = (found >> BESIDE).astype(np.int64)
-            size, before = np.diff(first)[line], np.arange(len(found)) - first[line]
-            code = (found & np.uint64((1 << 44) - 1)).astype(np.int64)
-            # A shingle that is alone in its place of the table is in no other line.
-            kept = np.flatnonzero((before <= size - np.ceil(similarity * size - 1e-9)) & (code >> 38 > 0))
-            own = rows.select(["id", "group"]).take(pa.array(line[kept]))
-            yield pa.RecordBatch.from_arrays([*own.columns, *(pa.array(x[kept]) for x in (size, before, code))], names=["id", "group", "size", "before", "code"])
-
-    index = ws.write(crowd.select("id", "group", "line").mapInArrow(index_rare, "id long, group long, size long, before long, code long"), "rare")
-    others = index.select("code", *(F.col(c).alias(f"other_{c}") for c in ("id", "group", "size", "before")))
-    # Neither line may have fewer shingles left than both must have in common.
-    enough = f"least(size - before, other_size - other_before) * {1 + similarity} >= {similarity} * (size + other_size) - 1e-6"
-    pairs = index.join(others, "code").where(f"id < other_id AND `group` != other_group AND {enough}")
-    pairs = ws.write(pairs.select("id", F.col("other_id").alias("other")).distinct(), "pairs")
-    return _similar(pairs, texts, similarity)
+def common_shingles(chunk: Chunk, split: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many shingles each line before `split` has in common with each one after it, and each line's own number."""
+    found, first = shingle_sets(chunk)
+    line, code = (found >> BESIDE).astype(np.int64), found & np.uint64((1 << int(BESIDE)) - 1)
+    order = np.argsort(code)
+    line, code = line[order], code[order]
+    column = np.cumsum(np.concatenate([[0], code[1:] != code[:-1]])) if len(code) else np.zeros(0, int)
+    common = np.zeros((split, chunk.size - split))
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        holds = np.zeros((chunk.size, COLUMNS), np.float32)
+        holds[line[part], column[part] - start] = 1
+        common += holds[:split] @ holds[split:].T
+    return common, np.diff(first)
+
+
+def _links_beside_heads(placed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """`id` and `other` of similar lines that share a divided band but are, so far, in different groups."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for mine, others in zip(batch.column(0), batch.column(1)):
+                lines = pa.RecordBatch.from_struct_array(pa.concat_arrays([mine.values, others.values]))
+                _, chunk = next(chunks(iter([lines]), "line", 1 << 62))
+                split = len(mine.values)
+                common, sizes = common_shingles(chunk, split)
+                ids, groups = (lines.column(k).to_numpy() for k in (0, 1))
+                similar = common >= similarity * (sizes[:split, None] + sizes[split:] - common) - 1e-9
+                a, b = np.nonzero(similar & (groups[:split, None] != groups[split:]))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[split + b])], names=["id", "other"])
+
+    divided = placed.where("`group` != head_group").groupBy("band").agg(F.max("lines").alias("lines"))
+    crowd = placed.drop("lines").join(divided, "band").join(texts, "id")
+    dealt = crowd.withColumn("pack", F.expr(f"pmod(xxhash64(id), (lines + {PACK - 1}) div {PACK})"))
+    packs = dealt.groupBy("band", "pack").agg(F.collect_list(F.struct("id", "group", "line")).alias("lines"), F.min("group").alias("least"), F.max("group").alias("most"))
+    others = packs.select("band", *(F.col(c).alias(f"other_{c}") for c in ("pack", "lines", "least", "most")))
+    pairs = packs.join(others, "band").where("pack <= other_pack AND least(least, other_least) != greatest(most, other_most)")
+    return pairs.select("lines", "other_lines").mapInArrow(meet, "id long, other long")
 
 
 def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", similarity: float = SIMILARITY, workspace: Workspace | None = None) -> DataFrame:
@@ -174,7 +168,7 @@ def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", simi
     members = kinds.select("id", "n", F.explode(F.array_distinct(F.array_compact(F.array(*BANDS)))).alias("band"))
     of_band = Window.partitionBy("band")
     members = members.select("band", "id", F.max(F.struct("n", "id")).over(of_band)["id"].alias("head"), F.count("*").over(of_band).alias("lines"))
-    members = ws.write(members.where("lines > 1").drop("lines"), "members")
+    members = ws.write(members.where("lines > 1"), "members")
 
     places = ws.write(lines.select("doc", "line_no", F.xxhash64("line").alias("id")), "places")
     wanted = members.select("id").distinct()
@@ -185,8 +179,8 @@ def similar_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", simi
     links = ws.write(_similar(heads, texts, similarity), "head_links")
     near = connected_components(links, ws, "head_groups")
     placed = members.join(near.withColumnRenamed("node", "id"), "id", "left").join(near.select(F.col("node").alias("head"), F.col("component").alias("head_group")), "head", "left")
-    placed = ws.write(placed.select("band", "id", F.coalesce("component", "id").alias("group"), F.coalesce("head_group", "head").alias("head_group")), "placed")
-    links = links.union(_links_beside_heads(placed, texts, similarity, ws))
+    placed = ws.write(placed.select("band", "id", "lines", F.coalesce("component", "id").alias("group"), F.coalesce("head_group", "head").alias("head_group")), "placed")
+    links = links.union(_links_beside_heads(placed, texts, similarity))
 
     groups = connected_components(links, ws, "line_groups").withColumnRenamed("node", "id")
     first_places = places.where("doc IS NOT NULL").groupBy("id").agg(F.min(F.struct("doc", "line_no")).alias("at"))
