@@ -1,14 +1,16 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from campusflow.llm.components import connected_components
 from campusflow.llm.repeated_bytes import remove_repeated_bytes
 from campusflow.llm.shared_passages import remove_shared_passages
-from campusflow.llm.similar_lines import repeated_lines, similar_lines, without_repeated_lines
+from campusflow.llm.similar_lines import common_shingles, repeated_lines, similar_lines, without_repeated_lines
 from campusflow.llm.similar_sets import similar_groups
+from campusflow.llm.words import chunks
 from campusflow.workspace import Workspace
 
 from .texts import SCHEMA, corpus, frame, words
@@ -106,6 +108,17 @@ def test_twins_among_many_half_similar_lines_are_found(spark):
     assert [r.doc for r in classes if r.n > 1] == []
 
 
+def test_common_shingles_match_sets_of_characters():
+    pick = random.Random(5)
+    lines = ["", "a", "ab", "ab", "今天天气很好我们去公园散步", "今天天气很好我们去公园", "😀é" * 9] + ["".join(pick.choices("abé今", k=pick.randrange(3000))) for _ in range(25)]
+    sets = [{t[k : k + 8] for k in range(max(1, len(t) - 7))} - {""} for t in lines]
+    _, chunk = next(chunks(iter([pa.record_batch({"line": lines})]), "line", 1 << 62))
+    common, sizes = common_shingles(chunk, 5)
+    assert sizes.tolist() == [len(s) for s in sets]
+    assert common.tolist() == [[len(a & b) for b in sets[5:]] for a in sets[:5]]
+    assert common_shingles(chunk, 20)[0].tolist() == [[len(a & b) for b in sets[20:]] for a in sets[:20]]
+
+
 def test_components_of_paths_stars_and_rings(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(200, 201), (201, 202), (202, 200), (7, 7), (None, 3)]
     found = connected_components(spark.createDataFrame(links, "a long, b long"), Workspace(spark)).collect()
