@@ -8,16 +8,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, keys: Sequence[str], by: Sequence[str], deal_by: Sequence[str] | None = None) -> DataFrame:
     """Keep one row per key: the greatest by `by` in priority order, where
     NULL loses to any value. Rows equal in all of `by` are interchangeable.
 
-    Planned as a top-1 window; Spark applies a partial group limit before
-    the shuffle, so a hot key is reduced map-side rather than in one task.
+    Rows are dealt by key first. Otherwise Spark sorts all rows of an input
+    split to limit its groups before the shuffle, which takes memory by the size
+    of the split and hardly ever drops a row. `deal_by` names fewer of the keys
+    if a later step needs the rows of these together: they then move only once.
     """
     order = [F.col(c).desc_nulls_last() for c in by]
     w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    return df.repartition(*(deal_by or keys)).withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def latest_by_batch(df: DataFrame, keys: Sequence[str], by: Sequence[str], since: str, until: str) -> DataFrame:
@@ -29,5 +31,5 @@ def latest_by_batch(df: DataFrame, keys: Sequence[str], by: Sequence[str], since
     order = "struct(" + ", ".join(f"`{c}`" for c in by) + ")"
     history = "PARTITION BY " + ", ".join(f"`{c}`" for c in keys) + f" ORDER BY `{since}`"
     best = f"max({order}) OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    ranked = latest_per_key(df, [*keys, since], by).withColumn("_best", F.expr(best))
+    ranked = latest_per_key(df, [*keys, since], by, deal_by=keys).withColumn("_best", F.expr(best))
     return ranked.where(f"_best IS NULL OR {order} > _best").drop("_best").withColumn(until, F.expr(f"lead(`{since}`) OVER ({history})"))

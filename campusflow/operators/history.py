@@ -95,7 +95,7 @@ def scd2_backfill(
     `columns`, valid_from, valid_to, opened_in and closed_in (the batches
     that opened and closed the version; closed_in NULL while open).
     """
-    per_batch = latest_per_key(candidates, [*keys, batch_col], by)
+    per_batch = latest_per_key(candidates, [*keys, batch_col], by, deal_by=keys)
     payload = [c for c in dict.fromkeys([*by, *columns])]
     k = ", ".join(f"`{c}`" for c in keys)
     b = f"`{batch_col}`"

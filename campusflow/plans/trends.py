@@ -31,7 +31,7 @@ def weekly_funnel(staged_offers: DataFrame) -> DataFrame:
     rows = outcome_flags(valid_offers(staged_offers))
     by = ["_order", "batch_id"]
     per_batch = latest_per_key(
-        rows.withColumn("_order", F.struct(*LATEST_BY)), [*FACT_KEY, "batch_id"], ["_order"]
+        rows.withColumn("_order", F.struct(*LATEST_BY)), [*FACT_KEY, "batch_id"], ["_order"], deal_by=FACT_KEY
     ).select(*FACT_KEY, "batch_id", "_order", "is_accepted", "is_joined")
     w_run = Window.partitionBy(*FACT_KEY).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     w = Window.partitionBy(*FACT_KEY).orderBy("batch_id")

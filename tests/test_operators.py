@@ -163,6 +163,15 @@ def test_rows_of_a_frequent_key_are_split(spark, scratch):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+def test_latest_rows_are_dealt_by_key_before_they_are_sorted(spark):
+    df = spark.range(20).selectExpr("id % 3 AS k", "id % 2 AS since", "id AS n")
+    for latest in (latest_per_key(df, ["k"], ["n"]), latest_by_batch(df, ["k"], ["n"], "since", "until")):
+        plan = latest._jdf.queryExecution().executedPlan().toString()
+        above, *below = plan.split("Exchange hashpartitioning")
+        assert "Sort" in above and len(below) == 1  # the rows move once
+        assert "Sort" not in below[0]
+
+
 def test_latest_by_batch_equals_ranking_at_each_batch(spark):
     rng = random.Random(3)
     rows = [(rng.choice("abc"), rng.choice([None, 1, 2, 3, 4]), n, f"b{rng.randint(0, 4)}") for n in range(60)]
