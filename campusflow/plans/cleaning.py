@@ -108,11 +108,20 @@ def clean_companies(staged: DataFrame) -> DataFrame:
 def require_parents(offers: DataFrame, students: DataFrame, colleges: DataFrame, companies: DataFrame) -> DataFrame:
     """Offer rows whose student, college and company exist (semi joins)."""
     out = offers
-    for parent, key in ((students, "student_id"), (colleges, "college_id"), (companies, "company_id")):
+    for parent, key in ((hashed_in_shares(students.select("student_id")), "student_id"), (colleges, "college_id"), (companies, "company_id")):
         out = out.join(parent.select(key), key, "left_semi")
     return out
 
 
+def hashed_in_shares(students: DataFrame) -> DataFrame:
+    """Let a join hold only a task's share of the students, as a hash table.
+
+    Students grow with the offers. Spark underrates the size of their ids in a file and
+    would send all of them to every task, or else sort the wide offer rows to join them.
+    """
+    return students.hint("shuffle_hash")
+
+
 def clean_offers(staged: DataFrame, students: DataFrame, colleges: DataFrame, companies: DataFrame) -> DataFrame:
     candidates = require_parents(valid_offers(staged), students, colleges, companies)
     latest = latest_per_key(candidates, OFFERS.key, LATEST_BY)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.operators.dedup import latest_per_key
-from campusflow.plans.cleaning import LATEST_BY, require_parents, valid_offers
+from campusflow.plans.cleaning import LATEST_BY, hashed_in_shares, require_parents, valid_offers
 from campusflow.plans.fact import FACT_KEY
 from campusflow.plans.feeds import OFFER_STATUSES, OFFERS
 from campusflow.plans.staging import stage
@@ -22,7 +22,7 @@ def offer_row_outcomes(raw_offers: DataFrame, students: DataFrame, colleges: Dat
     """
     needed = [*ROW, *FACT_KEY, *PARENTS.values(), "fits", "ctc_lpa", "offer_status", "updated_at", "load_ts"]
     rows = stage(raw_offers, OFFERS, keep_wide=True).groupBy(*needed).agg(F.count("*").alias("n_copies"))
-    for (reason, key), parent in zip(PARENTS.items(), (students, colleges, companies)):
+    for (reason, key), parent in zip(PARENTS.items(), (hashed_in_shares(students), colleges, companies)):
         rows = rows.join(parent.select(F.col(key).alias(f"_{key}"), F.lit(True).alias(f"_has_{reason}")), F.col(key) == F.col(f"_{key}"), "left")
     statuses = ", ".join(f"'{s}'" for s in OFFER_STATUSES)
     failed = {
