@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,9 +24,9 @@ def version_lists(dim: DataFrame, key: str, sk: str) -> DataFrame:
     return dim.groupBy(key).agg(F.collect_list(F.struct(*fields)).alias("versions"))
 
 
-def versions_after(lists: DataFrame, batch: str) -> DataFrame:
-    """The lists as they stood after `batch`: versions opened by then, reopened
-    where they closed later."""
+def versions_after(lists: DataFrame, batch: Column | str) -> DataFrame:
+    """The lists as they stood after `batch`, a batch or a column of them: versions
+    opened by then, reopened where they closed later."""
     known = F.filter("versions", lambda v: v["opened_in"] <= F.lit(batch))
     return lists.withColumn(
         "versions",
@@ -34,18 +34,20 @@ def versions_after(lists: DataFrame, batch: str) -> DataFrame:
     )
 
 
-def resolve_version_key(facts: DataFrame, lists: DataFrame, key: str, at: str, out: str) -> DataFrame:
+def resolve_version_key(facts: DataFrame, lists: DataFrame, key: str, at: str, out: str, after: str | None = None) -> DataFrame:
     """Add the key of the version valid at `at` (first day <= at < end day);
-    where none is (or `at` is NULL), the current version's key.
+    where none is (or `at` is NULL), the current version's key. With `after`, a
+    column of batches, the versions are those known after the row's batch.
 
     One equi-join with the version lists; the version is picked inside the row.
     """
     pick = (
-        f"coalesce(get(filter(_versions, v -> v.first_day <= `{at}` AND (v.end_day IS NULL OR `{at}` < v.end_day)), 0).sk, "
-        "get(filter(_versions, v -> v.end_day IS NULL), 0).sk)"
+        f"coalesce(get(filter(versions, v -> v.first_day <= `{at}` AND (v.end_day IS NULL OR `{at}` < v.end_day)), 0).sk, "
+        "get(filter(versions, v -> v.end_day IS NULL), 0).sk)"
     )
-    listed = lists.select(F.col(key).alias("_key"), F.col("versions").alias("_versions"))
-    return facts.join(listed, F.col(key) == F.col("_key"), "left").withColumn(out, F.expr(pick)).drop("_key", "_versions")
+    listed = facts.join(lists.select(F.col(key).alias("_key"), "versions"), F.col(key) == F.col("_key"), "left")
+    known = versions_after(listed, F.col(after)) if after else listed
+    return known.withColumn(out, F.expr(pick)).drop("_key", "versions")
 
 
 def lookup_key(facts: DataFrame, dim: DataFrame, key: str, sk: str) -> DataFrame:

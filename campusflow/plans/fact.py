@@ -17,12 +17,15 @@ FACT_COLUMNS = [
 FACT_KEY = ("offer_id", "offer_line_id")
 
 
-def fact_rows(offers: DataFrame, student_versions: DataFrame, company_versions: DataFrame, dim_college: DataFrame) -> DataFrame:
+def fact_rows(
+    offers: DataFrame, student_versions: DataFrame, company_versions: DataFrame, dim_college: DataFrame, after: str | None = None
+) -> DataFrame:
     """Fact rows for cleaned offer lines: student and company versions valid
     on the offer date (the current version when none is) from their written
-    version lists, college by id."""
-    f = resolve_version_key(offers, student_versions, "student_id", "offer_date", "sk_student")
-    f = resolve_version_key(f, company_versions, "company_id", "offer_date", "sk_company")
+    version lists, college by id. `after` names a column with the batch after
+    which the row's versions are looked up; without it, after the last one."""
+    f = resolve_version_key(offers, student_versions, "student_id", "offer_date", "sk_student", after)
+    f = resolve_version_key(f, company_versions, "company_id", "offer_date", "sk_company", after)
     f = lookup_key(f, dim_college, "college_id", "sk_college")
     derived = {
         "sk_fact_placement": "CASE WHEN offer_id IS NOT NULL AND offer_line_id IS NOT NULL THEN "

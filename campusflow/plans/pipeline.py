@@ -15,11 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campusflow.operators.dedup import latest_by_batch
-from campusflow.operators.temporal import version_lists, versions_after
+from campusflow.operators.temporal import version_lists
 from campusflow.operators.upsert import changed_since, high_water_marks, merge_upsert
 from campusflow.plans import cleaning, dimensions, governance, history, marts, quality, reports, trends
 from campusflow.plans.cleaning import LATEST_BY
-from campusflow.plans.fact import FACT_COLUMNS, FACT_KEY, fact_rows
+from campusflow.plans.fact import FACT_KEY, fact_rows
 from campusflow.plans.feeds import FEEDS
 from campusflow.plans.raw import loaded_rows
 from campusflow.plans.schema_tests import run_column_tests
@@ -152,7 +152,7 @@ class Pipeline:
             offers = cleaning.valid_offers(self.staged("offers"))
             firsts = self._first_batches()
             for key, first in firsts.items():
-                offers = offers.join(first, key)
+                offers = offers.join(cleaning.hashed_in_shares(first) if key == "student_id" else first, key)
             eligible = offers.withColumn("_from", F.greatest("batch_id", *[f"_first_{k}" for k in firsts]))
             states = cleaning.outcome_flags(latest_by_batch(eligible, FACT_KEY, LATEST_BY, "_from", "_until"))
             return states.select(*cleaning.OFFER_COLUMNS, "load_ts", "batch_id", "_from", "_until")
@@ -170,20 +170,22 @@ class Pipeline:
         return trends.company_funnel(self.offer_states(), self.version_lists("companies"), self.dim_company(), self.batches())
 
     def _replay_fact(self) -> DataFrame:
-        firsts, cleaned, batches = self._first_batches(), self.offer_states(), self.batches()
-        fact = None
-        for batch in batches:
-            current = cleaned.where((F.col("_from") <= batch) & (F.col("_until").isNull() | (F.col("_until") > batch)))
-            marks = high_water_marks(fact, ["updated_at", "load_ts"]) if fact is not None else {}
-            changes = changed_since(current, marks)
-            colleges = self.dim_college().join(
-                firsts["college_id"].where(F.col("_first_college_id") <= batch), "college_id", "left_semi"
-            )
-            versions = [versions_after(self.version_lists(e), batch) for e in ("students", "companies")]
-            rows = fact_rows(changes, *versions, colleges)
-            merged = rows if fact is None else merge_upsert(fact, rows, FACT_KEY)
-            fact = self.ws.write(merged.select(*FACT_COLUMNS), "fact_incremental", batch)
-        return fact
+        """Replay the batches on the cleaned offer lines, then look up the keys of the merged ones once.
+
+        A line whose last state has been merged can't change any more, so each batch
+        merges into the other lines only and the rest is never written again.
+        """
+        states = self.offer_states()
+        final, open_ = states.where("false").withColumn("_merged", F.lit("")), None
+        for batch in self.batches():
+            current = states.where((F.col("_from") <= batch) & (F.col("_until").isNull() | (F.col("_until") > batch)))
+            marks = high_water_marks(final.unionByName(open_), ["updated_at", "load_ts"]) if open_ is not None else {}
+            changes = changed_since(current, marks).withColumn("_merged", F.lit(batch))
+            merged = self.ws.write(changes if open_ is None else merge_upsert(open_, changes, FACT_KEY), "merged_lines", batch)
+            final, open_ = final.unionByName(merged.where("_until IS NULL")), merged.where("_until IS NOT NULL")
+        lines = final if open_ is None else final.unionByName(open_)
+        rows = fact_rows(lines, self.version_lists("students"), self.version_lists("companies"), self.dim_college(), after="_merged")
+        return self.ws.write(rows, "fact_incremental")
 
     # views
     def offer_explorer(self, role: str | None = None) -> DataFrame:
