@@ -375,7 +375,7 @@ def quality_trend_by_batch(spark: SparkSession, source_dir: str, pipeline: Pipel
 def fact_placement_missed_lines(spark: SparkSession, source_dir: str, pipeline: Pipeline | None = None) -> DataFrame:
     """Cleaned offer lines the incremental fact never received."""
     p = _pipeline(spark, source_dir, pipeline)
-    return trends.missed_lines(p.clean_offers(), p.fact_incremental(), p.first_valid_batches())
+    return trends.missed_lines(p.last_offer_states(), p.fact_incremental(), p.first_valid_batches())
 
 
 def _all_rows(spark: SparkSession, source_dir: str, load_time: dt.datetime) -> dict[str, DataFrame]:

@@ -159,6 +159,10 @@ class Pipeline:
 
         return self._once("offer_states", build)
 
+    def last_offer_states(self) -> DataFrame:
+        """The rows of the cleaned offers, taken from the states of their lines."""
+        return self.offer_states().where("_until IS NULL")
+
     def _first_batches(self) -> dict[str, DataFrame]:
         return {key: self._once(f"first_{key}", lambda first=first: first) for key, first in self.first_valid_batches().items()}
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from campusflow.functions.measures import rate_pct
 from campusflow.operators.dedup import latest_per_key
-from campusflow.plans.cleaning import LATEST_BY, outcome_flags, valid_offers
+from campusflow.plans.cleaning import LATEST_BY, hashed_in_shares, outcome_flags, valid_offers
 from campusflow.plans.fact import FACT_KEY
 
 RAW_CHECKS = (
@@ -117,6 +117,7 @@ def missed_lines(clean_offers: DataFrame, incremental_fact: DataFrame, first_val
     missing = clean_offers.join(incremental_fact.select(*FACT_KEY), list(FACT_KEY), "left_anti")
     out = missing
     for key, first in first_valid.items():
+        first = hashed_in_shares(first) if key == "student_id" else first
         out = out.join(first.withColumnRenamed(f"_first_{key}", f"{key.split('_')[0]}_first_batch"), key, "left")
     return out.select(
         *FACT_KEY, "student_id", "college_id", "company_id", "batch_id", "load_ts", "updated_at",
