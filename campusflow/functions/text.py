@@ -42,21 +42,20 @@ TRIM_SQL = "' \\t'"
 TOKENS_SQL = ", ".join("'" + t + "'" for t in NULL_TOKENS)
 
 
-def clean_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """clean_text applied to `columns` of `df`, other columns unchanged.
+def trim_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Strip spaces and tabs from `columns` of `df`, other columns unchanged.
 
-    Trimming and the token test are separate projections, so each field is
-    trimmed once even though the token test reads the trimmed text twice.
-    Both are written as SQL expressions: one call builds each projection.
+    Stripping a set of characters is slow in Spark, and few fields hold a tab: the
+    others only lose their spaces, which is fast.
     """
     cols = set(columns)
-    names = df.columns
-    t = df.selectExpr(
-        *[f"btrim({quoted(c)}, {TRIM_SQL}) AS {quoted(c)}" if c in cols else quoted(c) for c in names]
-    )
-    return t.selectExpr(
-        *[
-            f"CASE WHEN {quoted(c)} NOT IN ({TOKENS_SQL}) THEN {quoted(c)} END AS {quoted(c)}" if c in cols else quoted(c)
-            for c in names
-        ]
-    )
+    return df.selectExpr(*[f"{_trimmed_sql(quoted(c))} AS {quoted(c)}" if c in cols else quoted(c) for c in df.columns])
+
+
+def _trimmed_sql(c: str) -> str:
+    return f"CASE WHEN contains({c}, '\\t') THEN btrim({c}, {TRIM_SQL}) ELSE trim({c}) END"
+
+
+def present_sql(c: str) -> str:
+    """SQL text of a trimmed field, or NULL where it is a missing-value token."""
+    return f"CASE WHEN {c} NOT IN ({TOKENS_SQL}) THEN {c} END"

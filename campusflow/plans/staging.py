@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campusflow.functions.parse import date_sql, decimal_sql, int_sql, timestamp_sql
-from campusflow.functions.text import clean_columns, quoted
+from campusflow.functions.text import present_sql, quoted, trim_columns
 from campusflow.plans.feeds import (
     COLLEGES,
     COMPANIES,
@@ -29,7 +29,7 @@ from campusflow.plans.raw import fits_widths
 
 
 def _typed(f: Field) -> str:
-    """SQL text of a staged field over its cleaned text."""
+    """SQL text of a staged field over its trimmed text (no missing-value token is a number, date or time)."""
     c = quoted(f.name)
     if f.kind == INT:
         e = int_sql(c)
@@ -40,7 +40,7 @@ def _typed(f: Field) -> str:
     elif f.kind == TIMESTAMP:
         e = timestamp_sql(c)
     else:
-        e = f"upper({c})" if f.upper else c
+        e = f"upper({present_sql(c)})" if f.upper else present_sql(c)
     return f"{e} AS {c}"
 
 
@@ -48,8 +48,8 @@ def stage(raw: DataFrame, feed: Feed, keep_wide: bool = False) -> DataFrame:
     """Typed rows of a raw feed table (text fields as landed). `keep_wide` keeps
     over-wide rows too and tells them by the column `fits`."""
     rows = raw.select(*feed.columns, *LINEAGE_COLUMNS, fits_widths(feed, trimmed=False).alias("fits"))
-    cleaned = clean_columns(rows if keep_wide else rows.where("fits").drop("fits"), feed.columns)
-    return cleaned.selectExpr(
+    trimmed = trim_columns(rows if keep_wide else rows.where("fits").drop("fits"), feed.columns)
+    return trimmed.selectExpr(
         *[_typed(f) for f in feed.fields],
         "CAST(load_ts AS timestamp_ntz) AS load_ts",
         "file_name",

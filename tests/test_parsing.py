@@ -1,12 +1,17 @@
 """Field rules: CSV splitting, missing-value tokens, lenient numbers and dates."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from campusflow.functions.parse import lenient_date, lenient_decimal, lenient_double, lenient_int, lenient_timestamp
 from campusflow.functions.text import clean_text
+from campusflow.plans.feeds import FEEDS
+from campusflow.plans.raw import loaded_rows
+from campusflow.plans.staging import stage
 from campusflow.sources.csv_lines import parse_lines
 
 
@@ -96,3 +101,26 @@ def test_a_very_long_quoted_field_skips_only_its_row(spark):
     long = "x, " * 40_000
     out = parse_lines(_lines(spark, ["A,B", f'1,"{long}"', '2,"y, ""z"""']), ["a", "b"], widths=[None, 150])
     assert [(r.a, r.b) for r in out.collect()] == [("2", 'y, "z"')]
+
+
+def _sent(spark, entity, rows):
+    """Raw rows of a feed from the fields that matter; all others are NULL."""
+    names = [*FEEDS[entity].columns, "load_ts", "file_name", "row_number", "batch_id"]
+    lineage = {"load_ts": "2025-09-01 00:00:00", "file_name": "f", "row_number": "1", "batch_id": "b"}
+    return spark.createDataFrame([tuple((lineage | row).get(n) for n in names) for row in rows], ", ".join(f"`{n}` string" for n in names))
+
+
+@pytest.mark.parametrize("entity", list(FEEDS))
+@pytest.mark.parametrize("rows_of", [stage, loaded_rows])
+def test_generated_code_is_small_enough_for_java_to_compile(spark, capsys, entity, rows_of):
+    rows_of(_sent(spark, entity, [{}]), FEEDS[entity]).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) < 8000  # larger methods are interpreted
+
+
+def test_fields_lose_spaces_and_tabs_at_both_ends(spark):
+    wide = "x" * 100
+    sent = [{"city": "\t New\tDelhi \t", "state": " mh"}, {"city": " \t", "state": "NULL "}, {"city": f" {wide}\t"}, {"city": f"{wide}y"}]
+    for rows_of, state in ((stage, "MH"), (loaded_rows, "mh")):
+        found = rows_of(_sent(spark, "colleges", sent), FEEDS["colleges"]).select("city", "state").collect()
+        assert [tuple(r) for r in found] == [("New\tDelhi", state), (None, None), (wide, None)]
