@@ -215,6 +215,13 @@ def test_incremental_fact_rerun_changes_nothing(spark, data_root):
     assert inc.where(F.col("sk_student").isNull() | F.col("sk_company").isNull() | F.col("sk_college").isNull()).count() == 0
 
 
+def test_column_tests_read_written_tables(spark, data_root):
+    p = Pipeline.from_folder(spark, str(data_root / "sf0.001"))
+    explorer = p.offer_explorer().limit(3).withColumn("student_id", F.lit(None).cast("string"))
+    found = {(r.table_name, r.column_name, r.test): r.failures for r in p.column_tests({"offer_explorer": explorer}).collect()}
+    assert [n for (table, column, _), n in found.items() if (table, column) == ("offer_explorer", "student_id")] == [3]
+
+
 def test_column_tests_catalogue(spark, data_root):
     out = jobs.schema_tests_run(spark, str(data_root / "sf0.001")).collect()
     assert len(out) == 76
