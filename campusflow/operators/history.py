@@ -86,6 +86,7 @@ def scd2_backfill(
     by: Sequence[str],
     batch_as_of: DataFrame,
     batch_col: str = "batch_id",
+    tasks: int | None = None,
 ) -> DataFrame:
     """History after replaying every batch in `batch_col` order.
 
@@ -93,9 +94,10 @@ def scd2_backfill(
     latest_per_key (by `by`) over rows of batches <= b. `batch_as_of` maps
     each batch to its snapshot time (batch_col, as_of). Result columns:
     `columns`, valid_from, valid_to, opened_in and closed_in (the batches
-    that opened and closed the version; closed_in NULL while open).
+    that opened and closed the version; closed_in NULL while open). `tasks` is
+    the number of tasks that rank the rows, if Spark's usual one is too small.
     """
-    per_batch = latest_per_key(candidates, [*keys, batch_col], by, deal_by=keys)
+    per_batch = latest_per_key(candidates, [*keys, batch_col], by, deal_by=keys, tasks=tasks)
     payload = [c for c in dict.fromkeys([*by, *columns])]
     k = ", ".join(f"`{c}`" for c in keys)
     b = f"`{batch_col}`"

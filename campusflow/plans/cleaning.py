@@ -90,8 +90,8 @@ def outcome_flags(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_students(staged: DataFrame) -> DataFrame:
-    latest = latest_per_key(valid_students(staged), STUDENTS.key, LATEST_BY)
+def clean_students(staged: DataFrame, tasks: int | None = None) -> DataFrame:
+    latest = latest_per_key(valid_students(staged), STUDENTS.key, LATEST_BY, tasks=tasks)
     return latest.select(*STUDENT_COLUMNS, "load_ts", "batch_id")
 
 
@@ -113,16 +113,18 @@ def require_parents(offers: DataFrame, students: DataFrame, colleges: DataFrame,
     return out
 
 
-def hashed_in_shares(students: DataFrame) -> DataFrame:
-    """Let a join hold only a task's share of the students, as a hash table.
+def hashed_in_shares(parents: DataFrame) -> DataFrame:
+    """Let a join hold only a task's share of the students or other parents, as a hash table.
 
     Students grow with the offers. Spark underrates the size of their ids in a file and
     would send all of them to every task, or else sort the wide offer rows to join them.
     """
-    return students.hint("shuffle_hash")
+    return parents.hint("shuffle_hash")
 
 
-def clean_offers(staged: DataFrame, students: DataFrame, colleges: DataFrame, companies: DataFrame) -> DataFrame:
+def clean_offers(
+    staged: DataFrame, students: DataFrame, colleges: DataFrame, companies: DataFrame, tasks: int | None = None
+) -> DataFrame:
     candidates = require_parents(valid_offers(staged), students, colleges, companies)
-    latest = latest_per_key(candidates, OFFERS.key, LATEST_BY)
+    latest = latest_per_key(candidates, OFFERS.key, LATEST_BY, tasks=tasks)
     return outcome_flags(latest).select(*OFFER_COLUMNS, "load_ts", "batch_id")

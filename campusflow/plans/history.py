@@ -41,11 +41,11 @@ def _candidates(entity: str, staged: DataFrame) -> tuple[Feed, DataFrame, list[s
     raise ValueError(f"no history is kept for {entity}")
 
 
-def backfill(entity: str, staged: DataFrame, raw: DataFrame) -> DataFrame:
+def backfill(entity: str, staged: DataFrame, raw: DataFrame, tasks: int | None = None) -> DataFrame:
     """History after every batch, with the batches that opened and closed
     each version (opened_in, closed_in)."""
     feed, rows, columns = _candidates(entity, staged)
-    return scd2_backfill(rows, feed.key, feed.tracked, columns, LATEST_BY, batch_as_of(raw))
+    return scd2_backfill(rows, feed.key, feed.tracked, columns, LATEST_BY, batch_as_of(raw), tasks=tasks)
 
 
 def public_history(history: DataFrame, entity: str) -> DataFrame:

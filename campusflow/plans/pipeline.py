@@ -14,7 +14,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from campusflow.operators.dedup import latest_by_batch
+from campusflow.operators.dedup import latest_by_batch, sorting_tasks
 from campusflow.operators.temporal import version_lists
 from campusflow.operators.upsert import changed_since, high_water_marks, merge_upsert
 from campusflow.plans import cleaning, dimensions, governance, history, marts, quality, reports, trends
@@ -29,6 +29,9 @@ from campusflow.workspace import Workspace
 
 ENTITIES = ("students", "colleges", "companies", "offers")
 
+# From this many sent rows on, a parent table is too large to send to every task.
+MANY_PARENTS = 200_000
+
 
 class Pipeline:
     """Builds the layers of one refresh from the four raw feed tables."""
@@ -38,6 +41,7 @@ class Pipeline:
         self.raw = raw
         self.ws = workspace or Workspace(spark)
         self._memo: dict[str, DataFrame] = {}
+        self._counts: dict[str, int] = {}
 
     def source(self, entity: str) -> DataFrame:
         """A raw feed table."""
@@ -53,6 +57,20 @@ class Pipeline:
             self._memo[name] = self.ws.write(df, name) if write else df
         return self._memo[name]
 
+    def _tasks(self, entity: str) -> int | None:
+        return sorting_tasks(self.spark, self._sent(entity))
+
+    def _sent(self, entity: str) -> int:
+        """The number of rows of a raw feed table."""
+        if entity not in self._counts:
+            self._counts[entity] = self.source(entity).count()
+        return self._counts[entity]
+
+    def _parents(self, entity: str, rows: DataFrame) -> DataFrame:
+        """Rows about students or companies, to be joined by offers: if they are many,
+        each task hashes a share of them, and the wide offer rows needn't be sorted."""
+        return cleaning.hashed_in_shares(rows) if self._sent(entity) >= MANY_PARENTS else rows
+
     # staging and cleaning
     def staged(self, entity: str) -> DataFrame:
         """Typed rows of a feed (a lazy projection of the raw table)."""
@@ -63,7 +81,7 @@ class Pipeline:
         return self._memo.get(f"loaded_{entity}") or loaded_rows(self.source(entity), FEEDS[entity])
 
     def clean_students(self) -> DataFrame:
-        return self._once("clean_students", lambda: cleaning.clean_students(self.staged("students")))
+        return self._once("clean_students", lambda: cleaning.clean_students(self.staged("students"), self._tasks("students")))
 
     def clean_colleges(self) -> DataFrame:
         return self._once("clean_colleges", lambda: cleaning.clean_colleges(self.staged("colleges")))
@@ -75,7 +93,11 @@ class Pipeline:
         return self._once(
             "clean_offers",
             lambda: cleaning.clean_offers(
-                self.staged("offers"), self.clean_students(), self.clean_colleges(), self.clean_companies()
+                self.staged("offers"),
+                self.clean_students(),
+                self.clean_colleges(),
+                self._parents("companies", self.clean_companies()),
+                self._tasks("offers"),
             ),
         )
 
@@ -92,7 +114,7 @@ class Pipeline:
     def _versions(self, entity: str) -> DataFrame:
         """History and dimension attributes in one written table per entity."""
         def build():
-            hist = history.backfill(entity, self.staged(entity), self.source(entity))
+            hist = history.backfill(entity, self.staged(entity), self.source(entity), self._tasks(entity))
             build_dim = dimensions.dim_student if entity == "students" else dimensions.dim_company
             keep = [c for c in hist.columns if c not in build_dim(hist).columns]
             return build_dim(hist, extra=tuple(keep))
@@ -128,9 +150,12 @@ class Pipeline:
     def fact(self) -> DataFrame:
         return self._once(
             "fact_placement",
-            lambda: fact_rows(self.clean_offers(), self.version_lists("students"), self.version_lists("companies"), self.dim_college()),
+            lambda: fact_rows(self.clean_offers(), *self._lookups(), self.dim_college()),
         )
 
+    def _lookups(self) -> list[DataFrame]:
+        return [self._parents(e, self.version_lists(e)) for e in ("students", "companies")]
+
     def fact_incremental(self) -> DataFrame:
         """The fact maintained batch by batch with high-water marks and upserts."""
         return self._once("fact_placement_incremental", self._replay_fact, write=False)
@@ -154,7 +179,7 @@ class Pipeline:
             for key, first in firsts.items():
                 offers = offers.join(cleaning.hashed_in_shares(first) if key == "student_id" else first, key)
             eligible = offers.withColumn("_from", F.greatest("batch_id", *[f"_first_{k}" for k in firsts]))
-            states = cleaning.outcome_flags(latest_by_batch(eligible, FACT_KEY, LATEST_BY, "_from", "_until"))
+            states = cleaning.outcome_flags(latest_by_batch(eligible, FACT_KEY, LATEST_BY, "_from", "_until", self._tasks("offers")))
             return states.select(*cleaning.OFFER_COLUMNS, "load_ts", "batch_id", "_from", "_until")
 
         return self._once("offer_states", build)
@@ -188,7 +213,7 @@ class Pipeline:
             merged = self.ws.write(changes if open_ is None else merge_upsert(open_, changes, FACT_KEY), "merged_lines", batch)
             final, open_ = final.unionByName(merged.where("_until IS NULL")), merged.where("_until IS NOT NULL")
         lines = final if open_ is None else final.unionByName(open_)
-        rows = fact_rows(lines, self.version_lists("students"), self.version_lists("companies"), self.dim_college(), after="_merged")
+        rows = fact_rows(lines, *self._lookups(), self.dim_college(), after="_merged")
         return self.ws.write(rows, "fact_incremental")
 
     # views
@@ -197,16 +222,17 @@ class Pipeline:
         if role is not None:
             companies = governance.visible_companies(companies, role)
             colleges = governance.visible_colleges(colleges, role)
+        students, companies = self._parents("students", students), self._parents("companies", companies)
         return marts.offer_explorer(self.fact(), students, companies, colleges, self.dim_date())
 
     def executive_summary(self) -> DataFrame:
         return marts.executive_summary(self.fact())
 
     def college_performance(self) -> DataFrame:
-        return marts.college_performance(self.fact(), self.dim_college(), self.dim_student())
+        return marts.college_performance(self.fact(), self.dim_college(), self._parents("students", self.dim_student()))
 
     def company_insights(self) -> DataFrame:
-        return marts.company_insights(self.fact(), self.dim_company())
+        return marts.company_insights(self.fact(), self._parents("companies", self.dim_company()))
 
     def filtered_offers(self, selections=None) -> DataFrame:
         return reports.filtered_offers(self.offer_explorer(), selections)
@@ -214,7 +240,13 @@ class Pipeline:
     # quality
     def quality_check(self, name: str) -> DataFrame:
         """One check; only the tables that it reads are built."""
-        star = {"fact": self.fact, "dim_student": self.dim_student, "dim_company": self.dim_company, "dim_college": self.dim_college, "dim_date": self.dim_date}
+        star = {
+            "fact": self.fact,
+            "dim_student": lambda: self._parents("students", self.dim_student()),
+            "dim_company": lambda: self._parents("companies", self.dim_company()),
+            "dim_college": self.dim_college,
+            "dim_date": self.dim_date,
+        }
         check, tables = quality.READS[name]
         return check(*(self.loaded(t) if t in ENTITIES else star[t]() for t in tables))
 

@@ -129,7 +129,7 @@ def run_column_tests(spark: SparkSession, tables: dict[str, DataFrame], tests=CO
         elif kind == REL:
             parent, field = arg
             p = tables[parent].select(F.col(field).alias("_pk"))
-            p = hashed_in_shares(p) if parent.endswith("_students") else p
+            p = hashed_in_shares(p) if parent in ("clean_students", "dim_student") else p
             orphaned = tables[table].where(F.col(column).isNotNull()).join(p, F.col(column) == F.col("_pk"), "left_anti")
             parts.append(orphaned.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(no).alias("test_no"), "failures"))
     results = parts[0]
