@@ -4,16 +4,18 @@ A pair of neighbouring bytes that occurs inside no token of the vocabulary can
 never be merged, so the text may be cut between the two: the fragments on both
 sides are encoded independently and their ids concatenated. The cuts are only
 taken where the tokenizer's own first split (words with a leading space,
-contractions, runs of white space) can't see across them either. Texts share
-most of their fragments, so a task remembers the ids of those it has seen, within
-a bound on bytes, and forgets them when it ends: Python workers live on.
+contractions, runs of white space) can't see across them either. Fragments are a
+few hundred bytes long: much shorter ones cost more calls than they save merges,
+and in long ones a word without end would take time by the square of its length.
 """
 
 from __future__ import annotations
 
 import json
 import os
+from array import array
 from functools import cached_property, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -25,9 +27,8 @@ from campusflow.llm.words import SPACE, Chunk, chunks, distinct, runs
 
 #: How a byte-level tokenizer first splits a text; merges don't cross these parts.
 FIRST_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bytes of fragments and ids that a task remembers at most, with what Python needs for each pair.
-REMEMBERED = 64_000_000
-PAIR_BYTES = 160
+#: A text is cut at the first forced boundary after each of so many bytes.
+FRAGMENT_BYTES = 500
 
 
 @lru_cache(1)
@@ -74,7 +75,6 @@ class FragmentCoder:
         new_word = ~SPACE[:, None] & SPACE[None, :]
         #: For two neighbouring bytes, the first times 256 plus the second: may they be parted?
         self.parted = (~inside & (new_word | letter[:, None] & letter[None, :])).ravel()
-        self.forget()
 
     @cached_property
     def tokenizer(self):
@@ -87,10 +87,6 @@ class FragmentCoder:
         made.no_padding()
         return made
 
-    def forget(self) -> None:
-        self.known: dict[bytes, bytes] = {}
-        self.room = REMEMBERED
-
     def cuts(self, data: np.ndarray) -> np.ndarray:
         """Places where a new fragment begins, in ascending order, without 0."""
         at = np.flatnonzero(self.parted[data[:-1].astype(np.uint16) * np.uint16(256) + data[1:]]) + 1
@@ -102,33 +98,21 @@ class FragmentCoder:
         plain = (before[0] != 39) & (before[1] != 39) & (before[2] != 39)
         return at[word | ~SPACE[data[at]] & plain]
 
-    def fragment_ids(self, fragment: bytes) -> bytes:
-        if (ids := self.known.get(fragment)) is None:
-            if any(token in fragment for token in self.added):
-                found = self.tokenizer.encode(fragment.decode(), add_special_tokens=False).ids
-            else:
-                found = self.ranked.encode_ordinary(fragment.decode())
-            ids = np.array(found, "<u4").tobytes()
-            self.room -= len(fragment) + len(ids) + PAIR_BYTES
-            if self.room < 0:
-                self.forget()
-            self.known[fragment] = ids
-        return ids
+    def fragment_ids(self, fragment: bytes) -> list[int]:
+        if any(token in fragment for token in self.added):
+            return self.tokenizer.encode(fragment.decode(), add_special_tokens=False).ids
+        return self.ranked.encode_ordinary(fragment.decode())
 
     def encode(self, chunk: Chunk) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        marks = distinct(np.concatenate([self.cuts(chunk.data), chunk.offsets]))
-        if len(marks) < 2:
-            return [b""] * chunk.size
-        _, sample, which = np.unique(chunk.spans_hash(marks[:-1], marks[1:]), return_index=True, return_inverse=True)
+        cuts = self.cuts(chunk.data)
+        wanted = np.searchsorted(cuts, np.arange(FRAGMENT_BYTES, len(chunk.data), FRAGMENT_BYTES))
+        marks = distinct(np.concatenate([cuts[wanted[wanted < len(cuts)]], chunk.offsets]))
         held = chunk.data.tobytes()
-        found = [self.fragment_ids(held[a:b]) for a, b in zip(marks[sample].tolist(), marks[sample + 1].tolist())]
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        begins = (np.cumsum(sizes) - sizes)[which]
-        ends = np.cumsum(sizes[which])
-        ids = np.frombuffer(b"".join(found), "<u4")[runs(begins, sizes[which])]
-        text_ends = np.concatenate([[0], ends])[np.searchsorted(marks, chunk.offsets)].tolist()
-        return [ids[a:b].tobytes() for a, b in zip(text_ends, text_ends[1:])]
+        found = [array("I", self.fragment_ids(held[a:b])) for a, b in pairwise(marks.tolist())]
+        ids = np.frombuffer(b"".join(found), np.uint32).astype("<u4", copy=False)
+        ends = np.cumsum([0, *map(len, found)])[np.searchsorted(marks, chunk.offsets)].tolist()
+        return [ids[a:b].tobytes() for a, b in pairwise(ends)]
 
     def decode(self, ids: bytes) -> str:
         tokens = np.frombuffer(ids, "<u4")
@@ -160,13 +144,10 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", keep_text:
 
     def run(batches):
         coder = coder_of(definition)
-        try:
-            for rows, chunk in chunks(batches, text):
-                ids = coder.encode(chunk)
-                made = {"n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()), "token_ids": pa.array(ids, pa.binary())}
-                yield pa.RecordBatch.from_arrays([made[n] if n in made else rows.column(n) for n in schema.names], names=schema.names)
-        finally:
-            coder.forget()
+        for rows, chunk in chunks(batches, text):
+            ids = coder.encode(chunk)
+            made = {"n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64()), "token_ids": pa.array(ids, pa.binary())}
+            yield pa.RecordBatch.from_arrays([made[n] if n in made else rows.column(n) for n in schema.names], names=schema.names)
 
     return kept.mapInArrow(run, schema)
 
