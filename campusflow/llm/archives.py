@@ -25,6 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campusflow.workspace import Workspace
+
 FIELDS = {
     "1": ("url", "ip", "date", "mime", "length"),
     "2": ("url", "ip", "date", "mime", "status", "checksum", "location", "offset", "file", "length"),
@@ -195,7 +197,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 def convert_arc(archives: DataFrame, folder: str, newest: Column, at_least: int = 0) -> DataFrame:
     """Convert ARC files to WARC files in a new `folder`, and return the records read back from there.
 
-    `newest` tells which of several records with equal payloads keeps it.
+    `newest` tells which of several records with equal payloads keeps it. The
+    records are parsed once and stored, as finding equal payloads reads them again.
     """
-    write_warc(mark_revisits(read_arc(archives), newest, at_least), folder)
+    records = Workspace(archives.sparkSession).write(read_arc(archives), "arc_records")
+    write_warc(mark_revisits(records, newest, at_least), folder)
     return read_warc(archives.sparkSession, folder)

@@ -50,7 +50,7 @@ class Workspace:
         """Write `df` as a Parquet table and return the table read back, which
         also cuts the lineage of everything computed before it."""
         p = self.path(*parts)
-        df.write.mode(mode).parquet(p)
+        df.write.mode(mode).option("compression", "zstd").parquet(p)
         return self.spark.read.schema(df.schema).parquet(p)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:

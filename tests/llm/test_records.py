@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from campusflow.llm.archives import arc_records, convert_arc, warc_records
 from campusflow.llm.question_templates import benchmark_matches
 from campusflow.llm.sharding import assign_shards, deal_slots
-from campusflow.llm.token_ids import decode, encode
+from campusflow.llm.token_ids import FRAGMENT_BYTES, coder_of, decode, encode
+from campusflow.llm.words import Chunk
 from campusflow.workspace import Workspace
 
 from .texts import SCHEMA, corpus, frame
@@ -37,6 +38,23 @@ def test_token_ids_are_those_of_the_whole_text(spark, tokenizer_file):
     assert encode(spark.createDataFrame([], SCHEMA), tokenizer_file).count() == 0
 
 
+def test_long_texts_are_cut_into_few_fragments(tokenizer_file, monkeypatch):
+    from tokenizers import Tokenizer
+
+    pick = random.Random(4)
+    parts = ["the", " word", " x", "'re", " ", "\n", "é", "字", " 12", ".", "<|endoftext|>", "qxjz", " Other"]
+    texts = ["".join(pick.choices(parts, k=k)) for k in (0, 3000, 1, 0, 5000)]
+    held = [t.encode() for t in texts]
+    coder, calls = coder_of(open(tokenizer_file, encoding="utf-8").read()), []
+    plain = coder.fragment_ids
+    monkeypatch.setattr(coder, "fragment_ids", lambda fragment: calls.append(fragment) or plain(fragment))
+    found = coder.encode(Chunk(np.frombuffer(b"".join(held), np.uint8), np.cumsum([0, *map(len, held)])))
+    library = Tokenizer.from_file(tokenizer_file)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert b"".join(calls) == b"".join(held)
+    assert 10 < len(calls) <= sum(map(len, held)) / FRAGMENT_BYTES + len(texts)
+
+
 def arc(version, records):
     """A made-up archive."""
     fields = {1: "", 2: "200 - - 0 f "}[version]
@@ -76,6 +94,19 @@ def test_archives_round_trip_and_revisits(spark, scratch):
     assert sum(len(list(warc_records(gzip.open(f)))) for f in parts) == 8
 
 
+def test_archives_are_parsed_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    files = spark.createDataFrame([("one", bytearray(arc(1, [("http://a", b"x"), ("http://b", b"x")])))], "path string, content binary")
+    assert convert_arc(files.mapInArrow(counted, files.schema), f"{scratch}/warc", F.col("url")).count() == 2
+    assert read.value == 1
+
+
 def test_shards_are_even_and_gapless(spark):
     rows = corpus(size=300)
     placed, slot_map = assign_shards(frame(spark, rows), 5)
